@@ -54,24 +54,30 @@ def textrank_postings(
     keys: Sequence[str] = ARTICLE_KEY,
     reset_prob: float = DEFAULT_RESET_PROB,
     iterations: int = DEFAULT_ITERATIONS,
+    reset_col: str | None = None,
 ) -> DataFrame:
     """Scores of every node after ``iterations + 1`` synchronous updates.
 
     ``unit`` is the output of ``unit_postings``. Returns one row per node:
-    keys, sent_pos, n_sentences, n_nodes, score. Documents with fewer than
-    two nodes have no graph and are dropped.
+    keys, sent_pos, n_sentences, n_nodes, out, score. Documents with fewer
+    than two nodes have no graph and are dropped. ``reset_col`` names a
+    column holding the reset probability per row instead of ``reset_prob``,
+    so several settings can run side by side in one plan when that column
+    is part of ``keys``.
     """
     check_parameters(reset_prob, iterations)
-    base = unit.where(F.col("n_nodes") >= 2).select(*keys, "n_sentences", "n_nodes", "sent_pos", "word_id", "v", "first")
-    base = base.select("*", F.lit(1.0).alias("_one"))
+    alpha = F.col(reset_col) if reset_col else F.lit(reset_prob)
+    base = unit.where(F.col("n_nodes") >= 2).select(
+        *keys, "n_sentences", "n_nodes", "sent_pos", "word_id", "v", "first", F.lit(1.0).alias("_one")
+    )
     state = _graph_sum(base, keys, "_one", "out").drop("_one")
     cols = list(state.columns)
     state = state.select(*cols, _rank_over_out(1.0 / F.col("n_nodes")).alias("_y"))
     for _ in range(iterations + 1):
         summed = _graph_sum(state, keys, "_y", "_s")
-        score = F.lit(reset_prob) + F.lit(1.0 - reset_prob) * F.col("_s")
+        score = alpha + (F.lit(1.0) - alpha) * F.col("_s")
         state = summed.select(*cols, score.alias("score"), _rank_over_out(score).alias("_y"))
-    return state.where("first").select(*keys, "sent_pos", "n_sentences", "n_nodes", "score")
+    return state.where("first").select(*keys, "sent_pos", "n_sentences", "n_nodes", "out", "score")
 
 
 def rank_sentences(scores: DataFrame, keys: Sequence[str] = ARTICLE_KEY) -> DataFrame:
@@ -84,3 +90,58 @@ def top_sentences(ranked: DataFrame) -> DataFrame:
     """Nodes with position <= k = floor(n / 2 + 0.5) + 1; adds ``k``."""
     with_k = ranked.select("*", summary_size("n_nodes").alias("k"))
     return with_k.where(F.col("position") <= F.col("k"))
+
+
+def textrank_until_converged(
+    unit: DataFrame,
+    keys: Sequence[str] = ARTICLE_KEY,
+    reset_prob: float = DEFAULT_RESET_PROB,
+    tolerance: float = 1e-10,
+    max_updates: int = 1000,
+    block: int = 10,
+) -> DataFrame:
+    """Update each document until no score moves by more than ``tolerance``.
+
+    A document stops, and keeps its scores, after the first update whose
+    largest absolute change is at most ``tolerance``, or after
+    ``max_updates``. Updates run in blocks of ``block``; after each block the
+    state is checkpointed to the session's checkpoint folder, which cuts the
+    lineage and survives lost executors, and one small action asks whether
+    any document is still moving. The number of Spark jobs depends on the
+    slowest document's convergence (the update contracts by 1 - alpha), not
+    on the number of documents. Returns keys, sent_pos, n_nodes, score and
+    updates.
+    """
+    check_parameters(reset_prob, 0)
+    base = unit.where(F.col("n_nodes") >= 2).select(
+        *keys, "n_nodes", "sent_pos", "word_id", "v", "first", F.lit(1.0).alias("_one")
+    )
+    state = _graph_sum(base, keys, "_one", "out").drop("_one")
+    cols = list(state.columns)
+    state = state.select(
+        *cols,
+        (1.0 / F.col("n_nodes")).alias("score"),
+        _rank_over_out(1.0 / F.col("n_nodes")).alias("_y"),
+        F.lit(False).alias("done"),
+        F.lit(0).alias("updates"),
+    )
+    by_document = Window.partitionBy(*keys)
+    done_updates = 0
+    while done_updates < max_updates:
+        for _ in range(min(block, max_updates - done_updates)):
+            summed = _graph_sum(state, keys, "_y", "_s")
+            fresh = F.lit(reset_prob) + F.lit(1.0 - reset_prob) * F.col("_s")
+            moved = summed.select("*", F.max(F.abs(fresh - F.col("score"))).over(by_document).alias("_delta"))
+            keep = F.col("done")
+            state = moved.select(
+                *cols,
+                F.when(keep, F.col("score")).otherwise(fresh).alias("score"),
+                F.when(keep, F.col("_y")).otherwise(_rank_over_out(fresh)).alias("_y"),
+                (keep | (F.col("_delta") <= tolerance)).alias("done"),
+                F.when(keep, F.col("updates")).otherwise(F.col("updates") + 1).alias("updates"),
+            )
+            done_updates += 1
+        state = state.checkpoint(eager=True)
+        if state.where(~F.col("done")).limit(1).count() == 0:
+            break
+    return state.where("first").select(*keys, "sent_pos", "n_nodes", "score", F.col("updates").cast("int").alias("updates"))

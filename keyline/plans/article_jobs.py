@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.functions.scoring import summary_size
-from keyline.functions.sql import article_sql, recall_sql, tokens_sql, STOP_LIST_SQL
+from keyline.functions.sql import (
+    CURRENT_ARTICLES_CTE,
+    STOP_LIST_SQL,
+    article_sql,
+    document_ctes,
+    recall_sql,
+    tokens_sql,
+)
 from keyline.operators import evaluation, ranking, sentences, similarity, weighting
 from keyline.plans import summarize as plan
 from keyline.sources.feed import current_articles, read_feed
@@ -222,3 +229,502 @@ FROM summaries s JOIN current_articles a USING (article_id)"""
 def summaries_with_recall(spark: SparkSession, folder: str, **params) -> DataFrame:
     """Summary, headline and recall of every current article (lazy)."""
     return plan.summarize_and_score(articles(spark, folder), KEY, **params)
+
+
+# --- the whole job and its outputs ------------------------------------------
+
+def run_summarize_and_score(
+    spark: SparkSession,
+    feed: DataFrame,
+    out_dir: str,
+    reset_prob: float = ranking.DEFAULT_RESET_PROB,
+    iterations: int = ranking.DEFAULT_ITERATIONS,
+    limit: int | None = None,
+    sep: str = plan.DEFAULT_SEP,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """The whole job: current articles -> summaries and recall, written twice.
+
+    The result is computed once and written as a table under ``out_dir``
+    (which also cuts the lineage); the summaries (article_id, summary,
+    headline) and the scores (article_id, recall) are written from that
+    table to ``out_dir/summaries`` and ``out_dir/scores``, as Parquet or,
+    with ``fmt="text"``, as the original tuple lines. ``limit`` keeps the
+    articles with the smallest ids. Returns the result table read back.
+    """
+    from keyline.sources import sinks
+
+    current = current_articles(feed)
+    if limit is not None:
+        current = plan.by_document(limit_articles(current, limit), KEY)
+    result = plan.summarize_and_score(current, KEY, reset_prob=reset_prob, iterations=iterations, sep=sep)
+    sinks.write_table(result, f"{out_dir}/result")
+    table = spark.read.parquet(f"{out_dir}/result")
+    if fmt == "text":
+        sinks.write_lines(sinks.summary_lines(table), f"{out_dir}/summaries")
+        sinks.write_lines(sinks.score_lines(table), f"{out_dir}/scores")
+    else:
+        sinks.write_table(table.select("article_id", "summary", "headline"), f"{out_dir}/summaries", fmt)
+        sinks.write_table(table.select("article_id", "recall"), f"{out_dir}/scores", fmt)
+    return table
+
+
+def summarize_and_score(spark: SparkSession, folder: str) -> DataFrame:
+    from keyline.session import scratch_dir
+
+    return run_summarize_and_score(spark, read_feed(spark, folder), scratch_dir(spark, "summarize_and_score"))
+
+
+WORD_SETS_SQL = article_sql(
+    f"""SELECT s.article_id,
+  list_sort(list_distinct({tokens_sql('s.summary')})) AS summary_words,
+  list_sort(list_distinct(coalesce({tokens_sql('a.headline')}, []))) AS headline_words,
+  coalesce(len({tokens_sql('a.headline')}), 0)::INTEGER AS headline_tokens,
+  list_sort(list_filter(list_distinct(coalesce({tokens_sql('a.headline')}, [])), lambda w: length(w) > 3)) AS long_headline_words
+FROM summaries s JOIN current_articles a USING (article_id)"""
+)
+
+
+def word_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.word_sets(summaries_with_recall(spark, folder), KEY)
+
+
+WRITE_SUMMARIES_SQL = article_sql(
+    "SELECT '(' || s.article_id || ',(' || s.summary || ',' || coalesce(a.headline, 'null') || '))' AS line "
+    "FROM summaries s JOIN current_articles a USING (article_id)"
+)
+
+
+def write_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    from keyline.session import scratch_dir
+    from keyline.sources import sinks
+
+    path = scratch_dir(spark, "write_summaries")
+    sinks.write_lines(sinks.summary_lines(summaries_with_recall(spark, folder)), path)
+    return sinks.read_lines(spark, path)
+
+
+WRITE_SCORES_SQL = article_sql(
+    f"SELECT '(' || s.article_id || ',' || coalesce(({recall_sql('s.summary', 'a.headline')})::VARCHAR, 'null') || ')' AS line "
+    "FROM summaries s JOIN current_articles a USING (article_id)"
+)
+
+
+def write_scores(spark: SparkSession, folder: str) -> DataFrame:
+    from keyline.session import scratch_dir
+    from keyline.sources import sinks
+
+    path = scratch_dir(spark, "write_scores")
+    sinks.write_lines(sinks.score_lines(summaries_with_recall(spark, folder)), path)
+    return sinks.read_lines(spark, path)
+
+
+def summary_headline_cosine(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-text TF-IDF cosine of each summary against its headline."""
+    scored = summaries_with_recall(spark, folder)
+    return evaluation.text_pair_similarity(scored, KEY, "summary", "headline")
+
+
+SUMMARY_COMPRESSION_SQL = article_sql(
+    """SELECT c.article_id, s.n_sentences, c.n AS n_nodes, ((c.n + 1) // 2 + 1)::INTEGER AS k,
+  length(a.text)::BIGINT AS text_chars, length(m.summary)::BIGINT AS summary_chars,
+  length(m.summary) / length(a.text) AS ratio
+FROM (SELECT DISTINCT article_id, n FROM chosen) c
+JOIN (SELECT DISTINCT article_id, n_sentences FROM sentences) s USING (article_id)
+JOIN summaries m USING (article_id)
+JOIN current_articles a USING (article_id)"""
+)
+
+
+def summary_compression(spark: SparkSession, folder: str) -> DataFrame:
+    picked = _picked(spark, folder, carry=("text",))
+    summary = plan.summary_text()
+    measured = picked.select(
+        "article_id",
+        F.size("sentences").cast("long").alias("n_sentences"),
+        F.col("n_nodes").cast("long").alias("n_nodes"),
+        F.col("k").cast("int").alias("k"),
+        F.length("text").cast("long").alias("text_chars"),
+        F.length(summary).cast("long").alias("summary_chars"),
+    )
+    return measured.select("*", (F.col("summary_chars") / F.col("text_chars")).alias("ratio"))
+
+
+TOP_KEYWORDS_SQL = article_sql(
+    """SELECT article_id, rank, word, weight FROM (
+  SELECT article_id, word, weight,
+    (row_number() OVER (PARTITION BY article_id ORDER BY round(weight, 9) DESC, word))::INTEGER AS rank
+  FROM (SELECT article_id, word, sum(tf_idf) AS weight FROM weights GROUP BY ALL)
+) WHERE rank <= 5"""
+)
+
+
+def top_keywords(spark: SparkSession, folder: str, top: int = 5) -> DataFrame:
+    from pyspark.sql import Window
+
+    postings = weighting.tfidf(_sentence_rows(spark, folder), KEY)
+    weights = postings.groupBy("article_id", "word").agg(F.sum("tf_idf").alias("weight"))
+    order = Window.partitionBy("article_id").orderBy(F.desc(F.round("weight", 9)), F.asc("word"))
+    ranked = weights.select("article_id", "word", "weight", F.row_number().over(order).cast("int").alias("rank"))
+    return ranked.where(F.col("rank") <= top).select("article_id", "rank", "word", "weight")
+
+
+DOCUMENT_GRAPH_STATS_SQL = article_sql(
+    """SELECT s.article_id, s.n_sentences, coalesce(c.n, 0)::BIGINT AS n_nodes,
+  (coalesce(c.n, 0) - coalesce(z.connected, 0))::BIGINT AS isolated_nodes,
+  coalesce(z.pairs, 0)::BIGINT AS nonzero_pairs,
+  CASE WHEN c.n >= 2 THEN ((c.n + 1) // 2 + 1)::INTEGER END AS k,
+  coalesce(t.tie, false) AS tie_at_cut
+FROM (SELECT article_id, max(n_sentences) AS n_sentences FROM sentences GROUP BY ALL) s
+LEFT JOIN node_counts c USING (article_id)
+LEFT JOIN (SELECT article_id, count(DISTINCT pos_1) AS connected, count(*) AS pairs
+           FROM cosines WHERE similarity > 0 GROUP BY ALL) z USING (article_id)
+LEFT JOIN (SELECT a.article_id, round(a.score, 9) = round(b.score, 9) AS tie
+           FROM ranked a JOIN ranked b ON a.article_id = b.article_id AND b.position = a.position + 1
+           WHERE a.position = (a.n + 1) // 2 + 1) t USING (article_id)"""
+)
+
+
+def document_graph_stats(spark: SparkSession, folder: str) -> DataFrame:
+    rows = _sentence_rows(spark, folder)
+    unit = weighting.unit_postings(weighting.tfidf(rows, KEY), KEY)
+    counts = rows.groupBy("article_id").agg(F.max("n_sentences").alias("n_sentences"))
+    nodes = unit.where("first").groupBy("article_id").agg(F.count("*").alias("n_nodes"))
+    pairs = similarity.cosine_pairs(unit, KEY)
+    pair_counts = pairs.groupBy("article_id").agg(
+        F.count("*").alias("nonzero_pairs"), F.count_distinct("pos_1").alias("_connected")
+    )
+    ranked = ranking.rank_sentences(ranking.textrank_postings(unit, KEY), KEY)
+    k = summary_size("n_nodes")
+    cut = ranked.where((F.col("position") == k) | (F.col("position") == k + 1))
+    ties = cut.groupBy("article_id").agg(
+        ((F.count("*") == 2) & (F.min(F.round("score", 9)) == F.max(F.round("score", 9)))).alias("tie_at_cut")
+    )
+    stats = counts.join(nodes, "article_id", "left").join(pair_counts, "article_id", "left").join(ties, "article_id", "left")
+    n = F.coalesce(F.col("n_nodes"), F.lit(0)).cast("long")
+    return stats.select(
+        "article_id",
+        F.col("n_sentences").cast("long").alias("n_sentences"),
+        n.alias("n_nodes"),
+        (n - F.coalesce(F.col("_connected"), F.lit(0))).cast("long").alias("isolated_nodes"),
+        F.coalesce(F.col("nonzero_pairs"), F.lit(0)).cast("long").alias("nonzero_pairs"),
+        F.when(n >= 2, summary_size(n)).alias("k"),
+        F.coalesce(F.col("tie_at_cut"), F.lit(False)).alias("tie_at_cut"),
+    )
+
+
+def _chosen_arrays(unit: DataFrame, iterations: int, name: str) -> DataFrame:
+    chosen = plan.chosen_sentences(ranking.textrank_postings(unit, KEY, iterations=iterations), KEY)
+    return chosen.groupBy("article_id").agg(F.array_sort(F.collect_list("sent_pos")).alias(name))
+
+
+ITERATION_SENSITIVITY_SQL = (
+    "WITH RECURSIVE " + CURRENT_ARTICLES_CTE + ",\n"
+    + document_ctes("current_articles", "article_id", iterations=0, prefix="one_") + ",\n"
+    + document_ctes("current_articles", "article_id", iterations=10, prefix="many_") + "\n"
+    + """SELECT a.article_id, a.chosen_1, b.chosen_11, a.chosen_1 = b.chosen_11 AS same
+FROM (SELECT article_id, list(sent_pos ORDER BY sent_pos) AS chosen_1 FROM one_chosen GROUP BY ALL) a
+JOIN (SELECT article_id, list(sent_pos ORDER BY sent_pos) AS chosen_11 FROM many_chosen GROUP BY ALL) b USING (article_id)"""
+)
+
+
+def iteration_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    unit = _unit(spark, folder)
+    one = _chosen_arrays(unit, 0, "chosen_1")
+    many = _chosen_arrays(unit, 10, "chosen_11")
+    joined = one.join(many, "article_id")
+    return joined.select("article_id", "chosen_1", "chosen_11", (F.col("chosen_1") == F.col("chosen_11")).alias("same"))
+
+
+def textrank_until_converged(spark: SparkSession, folder: str) -> DataFrame:
+    return ranking.textrank_until_converged(_unit(spark, folder), KEY).select("article_id", "sent_pos", "score", "updates")
+
+
+RESET_PROBS = (0.05, 0.10, 0.15, 0.20, 0.30, 0.50)
+
+
+def reset_prob_sweep(spark: SparkSession, folder: str, reset_probs=RESET_PROBS, default: float = 0.15) -> DataFrame:
+    """Mean recall per reset probability, all settings in one plan.
+
+    The postings are computed once and replicated per setting with a
+    generator (no join); the setting becomes part of every ranking key, so
+    all settings rank side by side inside the same article partitions.
+    """
+    keys = ("reset_prob", "article_id")
+    documents = plan.document_sentences(articles(spark, folder), KEY, carry=("headline",))
+    unit = weighting.unit_postings(weighting.tfidf(plan.explode_sentences(documents, KEY), KEY), KEY)
+    settings = F.explode(F.array(*[F.lit(float(a)) for a in reset_probs]))
+    replicated = unit.select(settings.alias("reset_prob"), *unit.columns)
+    scores = ranking.textrank_postings(replicated, keys, reset_col="reset_prob")
+    chosen = plan.chosen_positions(plan.chosen_sentences(scores, keys), keys)
+    picked = documents.join(chosen, "article_id")
+    scored = picked.select(
+        "reset_prob", "article_id", "chosen",
+        evaluation.unigram_recall(plan.summary_text(), "headline").alias("recall"),
+    )
+    base = scored.where(F.col("reset_prob") == default).select("article_id", F.col("chosen").alias("_base"))
+    compared = scored.join(base, "article_id", "left")
+    return compared.groupBy("reset_prob").agg(
+        F.count("*").alias("articles"),
+        F.count("recall").alias("scored"),
+        F.avg("recall").alias("mean_recall"),
+        F.count(F.when(~F.coalesce(F.col("chosen") == F.col("_base"), F.lit(False)), 1)).alias("changed_vs_default"),
+    )
+
+
+# --- feed reports -------------------------------------------------------------
+
+BLANK = r"^[ \t\n\r\f\x0B]*$"
+
+
+def _blank(c: str):
+    return F.col(c).isNull() | F.col(c).rlike(BLANK)
+
+
+def _trim_ws_sql(c: str) -> str:
+    return f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+
+FEED_QUALITY_REPORT_SQL = f"""WITH f AS (SELECT *, {_trim_ws_sql('feed')} AS nfeed FROM article_feed),
+revs AS (SELECT DISTINCT nfeed, article_id, revision, ingested_at FROM f),
+ooo AS (SELECT nfeed, article_id, bool_or(prev > ingested_at) AS bad FROM (
+  SELECT *, lag(ingested_at) OVER (PARTITION BY nfeed, article_id ORDER BY revision) AS prev FROM revs) GROUP BY ALL),
+per_article AS (SELECT nfeed, article_id, count(DISTINCT revision) AS nrev FROM f GROUP BY ALL)
+SELECT f.nfeed AS feed, count(*)::BIGINT AS rows, count(DISTINCT f.article_id)::BIGINT AS articles,
+  (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (nfeed) FROM f g WHERE g.nfeed = f.nfeed)))::BIGINT AS redeliveries,
+  (SELECT count(*) FROM per_article p WHERE p.nfeed = f.nfeed AND p.nrev > 1)::BIGINT AS revised_articles,
+  (SELECT count(*) FROM ooo o WHERE o.nfeed = f.nfeed AND o.bad)::BIGINT AS out_of_order,
+  count(*) FILTER (WHERE ingested_at > published_at + INTERVAL 24 HOUR)::BIGINT AS late_rows,
+  count(*) FILTER (WHERE published_at > ingested_at)::BIGINT AS future_published,
+  count(*) FILTER (WHERE text IS NULL OR regexp_matches(text, '{BLANK}'))::BIGINT AS missing_text,
+  count(*) FILTER (WHERE headline IS NULL OR regexp_matches(headline, '{BLANK}'))::BIGINT AS missing_headline,
+  count(*) FILTER (WHERE feed <> f.nfeed)::BIGINT AS padded_feed
+FROM f GROUP BY f.nfeed"""
+
+
+def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed: the dirt in its rows. All aggregates combine map-side first."""
+    from pyspark.sql import Window
+
+    from keyline.sources.feed import normalized_feed
+
+    feed = read_feed(spark, folder).select("*", normalized_feed("feed").alias("_feed"))
+    distinct_rows = feed.dropDuplicates(["article_id", "revision", "_feed"])
+    by_article = Window.partitionBy("_feed", "article_id").orderBy("revision")
+    revisions = distinct_rows.select(
+        "_feed", "article_id", "revision",
+        (F.lag("ingested_at").over(by_article) > F.col("ingested_at")).alias("_inverted"),
+    )
+    per_article = revisions.groupBy("_feed", "article_id").agg(
+        F.count("*").alias("_revisions"), F.max(F.coalesce("_inverted", F.lit(False))).alias("_out_of_order")
+    )
+    article_counts = per_article.groupBy("_feed").agg(
+        F.count("*").alias("articles"),
+        F.count(F.when(F.col("_revisions") > 1, 1)).alias("revised_articles"),
+        F.count(F.when(F.col("_out_of_order"), 1)).alias("out_of_order"),
+        F.sum("_revisions").alias("_distinct_rows"),
+    )
+    row_counts = feed.groupBy("_feed").agg(
+        F.count("*").alias("rows"),
+        F.count(F.when(F.col("ingested_at") > F.col("published_at") + F.expr("INTERVAL 24 HOURS"), 1)).alias("late_rows"),
+        F.count(F.when(F.col("published_at") > F.col("ingested_at"), 1)).alias("future_published"),
+        F.count(F.when(_blank("text"), 1)).alias("missing_text"),
+        F.count(F.when(_blank("headline"), 1)).alias("missing_headline"),
+        F.count(F.when(F.col("feed") != F.col("_feed"), 1)).alias("padded_feed"),
+    )
+    joined = row_counts.join(article_counts, "_feed")
+    return joined.select(
+        F.col("_feed").alias("feed"), "rows", "articles",
+        (F.col("rows") - F.col("_distinct_rows")).alias("redeliveries"),
+        "revised_articles", "out_of_order", "late_rows", "future_published",
+        "missing_text", "missing_headline", "padded_feed",
+    )
+
+
+def _current_with_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current article with its summary columns (NULL when n < 2)."""
+    current = articles(spark, folder)
+    documents = plan.document_sentences(current, KEY, carry=("headline", "feed", "ingested_at", "lang", "text"))
+    scores = plan.sentence_scores(plan.explode_sentences(documents, KEY), KEY)
+    chosen = plan.chosen_positions(plan.chosen_sentences(scores, KEY), KEY)
+    joined = documents.join(chosen, "article_id", "left")
+    with_summary = joined.select(
+        "*", F.when(F.col("chosen").isNotNull(), plan.summary_text()).alias("summary")
+    )
+    return with_summary.select(
+        "*", F.when(F.col("summary").isNotNull(), evaluation.unigram_recall("summary", "headline")).alias("recall")
+    )
+
+
+CURRENT_SCORES_SQL_SELECT = f"""scored AS (
+  SELECT a.*, m.summary, c.n AS n_nodes,
+    CASE WHEN m.summary IS NOT NULL THEN {recall_sql('m.summary', 'a.headline')} END AS recall
+  FROM current_articles a LEFT JOIN summaries m USING (article_id)
+  LEFT JOIN node_counts c USING (article_id)
+)"""
+
+
+def _scored_sql(select: str) -> str:
+    return article_sql(",\n" + CURRENT_SCORES_SQL_SELECT + "\n" + select)
+
+
+FEED_DAILY_SCORES_SQL = _scored_sql(
+    f"""SELECT {_trim_ws_sql('feed')} AS feed, CAST(timezone('UTC', ingested_at) AS DATE) AS day,
+  count(*)::BIGINT AS articles, count(summary)::BIGINT AS summarized, avg(recall) AS mean_recall
+FROM scored GROUP BY ALL"""
+)
+
+
+def feed_daily_scores(spark: SparkSession, folder: str) -> DataFrame:
+    from keyline.sources.feed import normalized_feed
+
+    scored = _current_with_scores(spark, folder)
+    return scored.groupBy(normalized_feed("feed").alias("feed"), F.to_date("ingested_at").alias("day")).agg(
+        F.count("*").alias("articles"), F.count("summary").alias("summarized"), F.avg("recall").alias("mean_recall")
+    )
+
+
+LANGUAGE_BREAKDOWN_SQL = _scored_sql(
+    """SELECT lower(regexp_replace(lang, '\\s', '', 'g')) AS lang, count(*)::BIGINT AS articles,
+  count(summary)::BIGINT AS summarized, avg(recall) AS mean_recall,
+  avg(CASE WHEN summary IS NOT NULL THEN n_nodes END) AS mean_nodes
+FROM scored GROUP BY ALL"""
+)
+
+
+def language_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    scored = _current_with_scores(spark, folder)
+    lang = F.lower(F.regexp_replace("lang", r"\s", ""))
+    return scored.groupBy(lang.alias("lang")).agg(
+        F.count("*").alias("articles"),
+        F.count("summary").alias("summarized"),
+        F.avg("recall").alias("mean_recall"),
+        F.avg(F.when(F.col("summary").isNotNull(), F.col("n_nodes"))).alias("mean_nodes"),
+    )
+
+
+CHOSEN_POSITION_PROFILE_SQL = article_sql(
+    """SELECT (10 * s.sent_pos // s.n_sentences)::INTEGER AS decile, count(*)::BIGINT AS sentences,
+  count(c.sent_pos)::BIGINT AS chosen, count(c.sent_pos) / count(*) AS share
+FROM sentences s JOIN (SELECT DISTINCT article_id FROM chosen) d USING (article_id)
+LEFT JOIN chosen c USING (article_id, sent_pos) GROUP BY ALL"""
+)
+
+
+def chosen_position_profile(spark: SparkSession, folder: str) -> DataFrame:
+    picked = _picked(spark, folder)
+    rows = picked.select(
+        F.size("sentences").alias("_n"), "chosen", F.posexplode("sentences").alias("sent_pos", "_s")
+    )
+    marked = rows.select(
+        F.floor(10 * F.col("sent_pos") / F.col("_n")).cast("int").alias("decile"),
+        F.array_contains("chosen", F.col("sent_pos")).alias("_chosen"),
+    )
+    counts = marked.groupBy("decile").agg(
+        F.count("*").alias("sentences"), F.count(F.when(F.col("_chosen"), 1)).alias("chosen")
+    )
+    return counts.select("decile", "sentences", "chosen", (F.col("chosen") / F.col("sentences")).alias("share"))
+
+
+CORPUS_VOCABULARY_SQL = article_sql(
+    """SELECT word, count(DISTINCT article_id)::BIGINT AS articles, count(*)::BIGINT AS sentences,
+  sum(tf)::BIGINT AS occurrences FROM tf GROUP BY word"""
+)
+
+
+def corpus_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus-wide word counts; two aggregation levels, both combined map-side."""
+    terms = sentences.explode_terms(_sentence_rows(spark, folder), KEY)
+    tf = weighting.term_frequency(terms, KEY)
+    per_article = tf.groupBy("article_id", "word").agg(F.count("*").alias("_sentences"), F.sum("tf").alias("_occ"))
+    return per_article.groupBy("word").agg(
+        F.count("*").alias("articles"),
+        F.sum("_sentences").cast("long").alias("sentences"),
+        F.sum("_occ").cast("long").alias("occurrences"),
+    )
+
+
+def approx_recall_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
+    """Median and 90th percentile of recall per feed (rank error 1 / accuracy)."""
+    from keyline.sources.feed import normalized_feed
+
+    scored = _current_with_scores(spark, folder).where(F.col("recall").isNotNull())
+    grouped = scored.groupBy(normalized_feed("feed").alias("feed")).agg(
+        F.count("*").alias("scored"),
+        F.percentile_approx("recall", [0.5, 0.9], accuracy).alias("_q"),
+    )
+    return grouped.select("feed", "scored", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+def approx_distinct_words(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+    """Distinct words per feed by HyperLogLog++ (relative error ``rsd``)."""
+    from keyline.sources.feed import normalized_feed
+
+    current = articles(spark, folder).select("article_id", "text", normalized_feed("feed").alias("feed"))
+    per_feed = current.groupBy("feed").agg(F.count("*").alias("articles"))
+    terms = sentences.explode_terms(sentences.sentence_table(current, KEY), KEY)
+    feeds = current.select("article_id", "feed")
+    words = terms.join(feeds, "article_id").groupBy("feed").agg(
+        F.approx_count_distinct("word", rsd).alias("distinct_words")
+    )
+    joined = per_feed.join(words, "feed", "left")
+    return joined.select("feed", "articles", F.coalesce("distinct_words", F.lit(0)).cast("long").alias("distinct_words"))
+
+
+UNSUMMARIZED_ARTICLES_SQL = article_sql(
+    f"""SELECT a.article_id,
+  CASE WHEN a.text IS NULL THEN 'null_text' WHEN regexp_matches(a.text, '{BLANK}') THEN 'blank_text'
+       WHEN coalesce(c.n, 0) = 1 THEN 'one_node' ELSE 'no_words' END AS reason,
+  coalesce(s.n_sentences, 0)::BIGINT AS n_sentences, coalesce(c.n, 0)::BIGINT AS n_nodes
+FROM current_articles a
+LEFT JOIN (SELECT article_id, max(n_sentences) AS n_sentences FROM sentences GROUP BY ALL) s USING (article_id)
+LEFT JOIN node_counts c USING (article_id)
+WHERE coalesce(c.n, 0) < 2"""
+)
+
+
+def unsummarized_articles(spark: SparkSession, folder: str) -> DataFrame:
+    current = articles(spark, folder)
+    rows = sentences.sentence_table(current, KEY)
+    counts = sentences.sentence_counts(rows, KEY)
+    joined = current.select("article_id", "text").join(counts, "article_id", "left")
+    n = F.coalesce(F.col("n_nodes"), F.lit(0)).cast("long")
+    reason = (
+        F.when(F.col("text").isNull(), "null_text")
+        .when(F.col("text").rlike(BLANK), "blank_text")
+        .when(n == 1, "one_node")
+        .otherwise("no_words")
+    )
+    return joined.where(n < 2).select(
+        "article_id", reason.alias("reason"),
+        F.coalesce(F.col("n_sentences"), F.lit(0)).cast("long").alias("n_sentences"), n.alias("n_nodes"),
+    )
+
+
+# --- identifiers and limits ---------------------------------------------------
+
+def limit_articles(current: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` articles with the smallest article_id (a bounded top-k)."""
+    return current.orderBy("article_id").limit(limit)
+
+
+LIMIT_DOCUMENTS_SQL = (
+    "WITH " + CURRENT_ARTICLES_CTE
+    + "\nSELECT article_id, headline, title, text FROM current_articles ORDER BY article_id LIMIT 1000"
+)
+
+
+def limit_documents(spark: SparkSession, folder: str, limit: int = 1000) -> DataFrame:
+    return limit_articles(articles(spark, folder), limit).select("article_id", "headline", "title", "text")
+
+
+ASSIGN_DOC_IDS_SQL = (
+    "WITH " + CURRENT_ARTICLES_CTE
+    + "\nSELECT article_id, (row_number() OVER (ORDER BY article_id) - 1)::BIGINT AS doc_id FROM current_articles"
+)
+
+
+def assign_doc_ids(spark: SparkSession, folder: str) -> DataFrame:
+    from keyline.operators.ordering import dense_ids
+
+    return dense_ids(articles(spark, folder).select("article_id"), "article_id", "doc_id")
