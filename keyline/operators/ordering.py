@@ -27,3 +27,31 @@ def dense_ids(df: DataFrame, key: str, id_col: str = "doc_id", partitions: int |
     offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     numbered = local.join(F.broadcast(offsets), "_range")
     return numbered.select(key, (F.col("_offset") + F.col("_local")).cast("long").alias(id_col))
+
+
+def rank_within_groups(df: DataFrame, group: list[str], order: list, name: str = "position",
+                       partitions: int | None = None) -> DataFrame:
+    """Exact 1-based position of each row inside its group, by ``order``.
+
+    A window partitioned by the group alone would sort a hot group in one
+    task. Instead the rows are range-partitioned on (group, order), so a
+    hot group spreads over many ranges; each range is numbered locally and
+    shifted by the sizes of the ranges before it (one row per range is
+    broadcast), giving a global row number; a group's position is that
+    number minus the group's first one. ``order`` is a list of sort
+    columns (``F.desc(...)``, ``F.asc(...)``) that makes the order total.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [F.col(g).asc() for g in group] + list(order)
+    ranged = df.repartitionByRange(n, *sort_cols).select("*", F.spark_partition_id().alias("_range"))
+    local = ranged.select("*", F.row_number().over(Window.partitionBy("_range").orderBy(*sort_cols)).alias("_local"))
+    sizes = local.groupBy("_range").agg(F.count("*").alias("_size"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    numbered = local.join(F.broadcast(offsets), "_range").select(
+        *df.columns, (F.col("_offset") + F.col("_local")).alias("_global")
+    )
+    starts = numbered.groupBy(*group).agg(F.min("_global").alias("_start"))
+    joined = numbered.join(starts, group)
+    return joined.select(*df.columns, (F.col("_global") - F.col("_start") + 1).cast("int").alias(name))
