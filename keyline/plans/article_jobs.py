@@ -319,6 +319,16 @@ def write_scores(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_lines(spark, path)
 
 
+def _summary_headline_cosine_sql() -> str:
+    from keyline.plans.eval_jobs import _pair_similarity_sql
+
+    return article_sql(
+        ",\nsh AS (SELECT s.article_id, s.summary, a.headline FROM summaries s JOIN current_articles a USING (article_id)),\n"
+        + _pair_similarity_sql("sh", "article_id", "summary", "headline")
+        + "\nSELECT article_id, similarity FROM pair_sims"
+    )
+
+
 def summary_headline_cosine(spark: SparkSession, folder: str) -> DataFrame:
     """Two-text TF-IDF cosine of each summary against its headline."""
     scored = summaries_with_recall(spark, folder)
@@ -728,3 +738,6 @@ def assign_doc_ids(spark: SparkSession, folder: str) -> DataFrame:
     from keyline.operators.ordering import dense_ids
 
     return dense_ids(articles(spark, folder).select("article_id"), "article_id", "doc_id")
+
+
+SUMMARY_HEADLINE_COSINE_SQL = _summary_headline_cosine_sql()
