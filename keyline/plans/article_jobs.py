@@ -741,3 +741,18 @@ def assign_doc_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SUMMARY_HEADLINE_COSINE_SQL = _summary_headline_cosine_sql()
+
+
+def approx_high_similarity_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Highly similar sentence pairs per article, found by LSH and scored exactly."""
+    return similarity.high_similarity_pairs(_unit(spark, folder), KEY)
+
+
+def train_sentence_selector(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the sentence selector on reference summaries; held-out results."""
+    from keyline.plans import selector
+    from keyline.sources.feed import read_table
+
+    evals = read_table(spark, folder, "summary_evals").where(F.col("true_summary").isNotNull())
+    references = evals.groupBy(F.col("doc_id").alias("article_id")).agg(F.min("true_summary").alias("reference"))
+    return selector.train_sentence_selector(articles(spark, folder), references)
