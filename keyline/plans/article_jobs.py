@@ -756,3 +756,55 @@ def train_sentence_selector(spark: SparkSession, folder: str) -> DataFrame:
     evals = read_table(spark, folder, "summary_evals").where(F.col("true_summary").isNotNull())
     references = evals.groupBy(F.col("doc_id").alias("article_id")).agg(F.min("true_summary").alias("reference"))
     return selector.train_sentence_selector(articles(spark, folder), references)
+
+
+REVISION_SUMMARY_CHANGES_SQL = (
+    """WITH RECURSIVE revs AS (
+  SELECT *, article_id || ':' || revision AS rkey FROM (
+    SELECT *, min(revision) OVER (PARTITION BY article_id) AS _first, max(revision) OVER (PARTITION BY article_id) AS _last
+    FROM (SELECT DISTINCT * FROM article_feed))
+  WHERE _first < _last AND revision IN (_first, _last)
+),
+"""
+    + document_ctes("revs", "rkey")
+    + f""",
+scored AS (
+  SELECT r.article_id, r.revision, r._first, r._last, s.summary,
+    CASE WHEN s.summary IS NOT NULL THEN {recall_sql('s.summary', 'r.headline')} END AS recall
+  FROM revs r LEFT JOIN summaries s USING (rkey)
+)
+SELECT article_id, min(revision)::INTEGER AS first_revision, max(revision)::INTEGER AS last_revision,
+  max(summary) FILTER (WHERE revision = _first) AS first_summary,
+  max(summary) FILTER (WHERE revision = _last) AS last_summary,
+  (max(summary) FILTER (WHERE revision = _first)) IS DISTINCT FROM (max(summary) FILTER (WHERE revision = _last)) AS changed,
+  max(recall) FILTER (WHERE revision = _first) AS first_recall,
+  max(recall) FILTER (WHERE revision = _last) AS last_recall
+FROM scored GROUP BY article_id"""
+)
+
+
+def revision_summary_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last revision of every revised article, each summarized on its own."""
+    from pyspark.sql import Window
+
+    feed = plan.by_document(read_feed(spark, folder), ["article_id"]).dropDuplicates(["article_id", "revision"])
+    by_article = Window.partitionBy("article_id")
+    revs = feed.select("*", F.min("revision").over(by_article).alias("_first"), F.max("revision").over(by_article).alias("_last"))
+    ends = revs.where((F.col("_first") < F.col("_last")) & F.col("revision").isin(F.col("_first"), F.col("_last")))
+    keys = ["article_id", "revision"]
+    scored = plan.summarize_and_score(ends, keys)
+    rows = ends.select(*keys, "_first", "_last").join(scored.select(*keys, "summary", "recall"), keys, "left")
+    first, last = F.col("revision") == F.col("_first"), F.col("revision") == F.col("_last")
+    grouped = rows.groupBy("article_id").agg(
+        F.min("revision").alias("first_revision"),
+        F.max("revision").alias("last_revision"),
+        F.max(F.when(first, F.col("summary"))).alias("first_summary"),
+        F.max(F.when(last, F.col("summary"))).alias("last_summary"),
+        F.max(F.when(first, F.col("recall"))).alias("first_recall"),
+        F.max(F.when(last, F.col("recall"))).alias("last_recall"),
+    )
+    return grouped.select(
+        "article_id", "first_revision", "last_revision", "first_summary", "last_summary",
+        (~F.col("first_summary").eqNullSafe(F.col("last_summary"))).alias("changed"),
+        "first_recall", "last_recall",
+    )
