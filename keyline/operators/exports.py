@@ -85,10 +85,16 @@ def initial_ranks(nodes: DataFrame) -> DataFrame:
 
 def textrank(transitions: DataFrame, nodes: DataFrame, reset_prob: float = DEFAULT_RESET_PROB,
              iterations: int = DEFAULT_ITERATIONS, checkpoint_every: int = 4) -> DataFrame:
-    """``iterations + 1`` updates from 1/n. The rank table (one row per node)
-    is checkpointed every few updates to cut the lineage; the edge table is
-    read once per update."""
+    """``iterations + 1`` updates from 1/n.
+
+    The transition table is computed once, partitioned by (export, source)
+    and checkpointed, so each update reads it instead of re-deriving it; the
+    rank table (one row per node) is checkpointed every few updates to cut
+    the lineage."""
     check_parameters(reset_prob, iterations)
+    transitions = transitions.select(EXPORT, "sent_id_1", "sent_id_2", "weight").repartition(EXPORT, "sent_id_1")
+    transitions = transitions.checkpoint(eager=True)
+    nodes = nodes.select(EXPORT, "sent_id", "init_rank").checkpoint(eager=True)
     ranks = initial_ranks(nodes)
     for i in range(iterations + 1):
         ranks = textrank_step(transitions, ranks, nodes, reset_prob)
