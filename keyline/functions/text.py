@@ -55,7 +55,7 @@ WORD_PATTERN = r"[a-z0-9_]+"
 def sentence_array(text: Column | str) -> Column:
     """Split raw text into its lower-cased, space-trimmed, non-empty sentences.
 
-    The rules run on the original text (the glued-sentence rule needs
+    The rules run on the text as written (the glued-sentence rule needs
     capitals), then the text is lower-cased and cut at runs of CR/LF. Only
     U+0020 is trimmed, so a piece holding just a tab stays a (wordless)
     sentence. NULL text gives NULL, which explodes to no rows.

@@ -10,8 +10,7 @@ so out = S 1 and one update r' = alpha + (1 - alpha) S(r / out) are two
 window sums over the postings. The quadratic pair table is never built; the
 postings are scanned twice per update. A word found in a single sentence
 adds exactly 0, so a sentence that shares no word has out = 0 and scores
-exactly alpha, and its rank mass is not redistributed (as in the original
-job). The cap of the cosine at 1 only removes rounding noise and is left out.
+exactly alpha, and its rank mass is not redistributed. The cap of the cosine at 1 only removes rounding noise and is left out.
 """
 
 from __future__ import annotations

@@ -249,7 +249,7 @@ def run_summarize_and_score(
     (which also cuts the lineage); the summaries (article_id, summary,
     headline) and the scores (article_id, recall) are written from that
     table to ``out_dir/summaries`` and ``out_dir/scores``, as Parquet or,
-    with ``fmt="text"``, as the original tuple lines. ``limit`` keeps the
+    with ``fmt="text"``, as ``(id,(summary,headline))`` tuple lines. ``limit`` keeps the
     articles with the smallest ids. Returns the result table read back.
     """
     from keyline.sources import sinks
