@@ -14,9 +14,8 @@ def build_session(master: str = "local[*]", app_name: str = "keyline", **conf: s
     """A session with the settings the jobs are written for.
 
     UTC timestamps, adaptive execution (partition coalescing and skew-join
-    splitting) and the UI off. Extra settings are passed as keyword pairs,
-    dots written as underscores are not translated: pass them in ``conf``
-    with their real names via ``**{"spark.x.y": "v"}``.
+    splitting) and the UI off. Further settings go in ``conf`` under their
+    full names, e.g. ``build_session(**{"spark.sql.shuffle.partitions": "64"})``.
     """
     builder = (
         SparkSession.builder.master(master)

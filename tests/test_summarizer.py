@@ -143,3 +143,11 @@ def test_pair_similarity(spark):
     assert math.isclose(got[2], 1.0)
     assert got[3] == 0.0
     assert got[4] is None and got[5] is None
+
+
+def test_stop_list_equals_spark_ml_default(spark):
+    from pyspark.ml.feature import StopWordsRemover
+
+    from keyline.functions.text import STOP_WORDS
+
+    assert list(STOP_WORDS) == StopWordsRemover.loadDefaultStopWords("english")
