@@ -5,6 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyline.session import scratch_dir
+
+
+def _numbered_ranges(df: DataFrame, order: list, partitions: int | None) -> DataFrame:
+    """``df`` range-partitioned on ``order``, with ``_range`` and the place ``_local`` in it.
+
+    The bounds of the ranges are sampled, so another evaluation could draw them
+    differently. The rows are therefore written once, and sizes, offsets and
+    positions are all taken from that copy.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).select("*", F.spark_partition_id().alias("_range"))
+    local = ranged.select("*", F.row_number().over(Window.partitionBy("_range").orderBy(*order)).alias("_local"))
+    path = scratch_dir(spark, "numbered-ranges")
+    local.write.parquet(path)
+    return spark.read.schema(local.schema).parquet(path)
+
 
 def dense_ids(df: DataFrame, key: str, id_col: str = "doc_id", partitions: int | None = None) -> DataFrame:
     """0-based rank of each distinct ``key`` in ascending order.
@@ -15,18 +33,12 @@ def dense_ids(df: DataFrame, key: str, id_col: str = "doc_id", partitions: int |
     table, bounded by the number of ranges, is the only thing broadcast.
     The ids do not depend on row order or on the input partitioning.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = df.select(key).distinct()
-    ranged = keys.repartitionByRange(n, key).select(key, F.spark_partition_id().alias("_range"))
-    local = ranged.select(
-        key, "_range", (F.row_number().over(Window.partitionBy("_range").orderBy(key)) - 1).alias("_local")
-    )
+    local = _numbered_ranges(df.select(key).distinct(), [F.col(key).asc()], partitions)
     sizes = local.groupBy("_range").agg(F.count("*").alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     numbered = local.join(F.broadcast(offsets), "_range")
-    return numbered.select(key, (F.col("_offset") + F.col("_local")).cast("long").alias(id_col))
+    return numbered.select(key, (F.col("_offset") + F.col("_local") - 1).cast("long").alias(id_col))
 
 
 def rank_within_groups(df: DataFrame, group: list[str], order: list, name: str = "position",
@@ -41,11 +53,7 @@ def rank_within_groups(df: DataFrame, group: list[str], order: list, name: str =
     number minus the group's first one. ``order`` is a list of sort
     columns (``F.desc(...)``, ``F.asc(...)``) that makes the order total.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(g).asc() for g in group] + list(order)
-    ranged = df.repartitionByRange(n, *sort_cols).select("*", F.spark_partition_id().alias("_range"))
-    local = ranged.select("*", F.row_number().over(Window.partitionBy("_range").orderBy(*sort_cols)).alias("_local"))
+    local = _numbered_ranges(df, [F.col(g).asc() for g in group] + list(order), partitions)
     sizes = local.groupBy("_range").agg(F.count("*").alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
