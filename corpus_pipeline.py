@@ -39,7 +39,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     A cut inside a character drops the rest of that character.
     """
     cut = repeated_passages.remove_repeats(docs)
-    text = F.when(F.col("repeats.n_removed") == 0, F.col("text")).otherwise(F.replace(F.decode(F.to_binary(F.hex("repeats.kept"), F.lit("hex")), "UTF-8"), F.lit("�"), F.lit("")))
+    text = F.when(F.col("repeats.n_removed") == 0, F.col("text")).otherwise(F.replace(F.make_valid_utf8(F.col("repeats.kept").cast("string")), F.lit("\ufffd"), F.lit("")))
     changed = cut.filter("repeats.n_removed = 0 OR length(repeats.kept) > 0").withColumn("text", text)
     return changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
