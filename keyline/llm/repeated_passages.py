@@ -6,6 +6,9 @@ to a repeat, so only their surroundings are sorted, by bucket-pointer refinement
 strings start in buckets by their first 16 bytes, the buckets are refined by the
 bucket numbers at later offsets to 32 bytes, and those numbers are used again to
 refine to 50.
+
+A passage may stand in most documents. Of equal surroundings that a task meets, only
+those of its smallest document are sorted: the others are repeats already.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +32,7 @@ AROUND = BEFORE + LENGTH
 FILTER_BLOCK_BITS = 32768
 MAX_FILTER_BLOCKS = 8192  # 32 MB; a fuller filter lets more unshared anchors through, with the same result
 SORTED_ROWS = 20_000
+MAX_MET = 200_000  # surroundings that a task remembers, about 60 MB; forgetting them only sorts more rows
 LAST = 2**63 - 1
 
 
@@ -105,7 +110,7 @@ def _spans(rows: DataFrame, shared: np.ndarray) -> DataFrame:
     filter_ = rows.sparkSession.sparkContext.broadcast(shared)
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = filter_.value
+        bits, lowest = filter_.value, {}
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part, columns = batch.slice(start, 500), [[] for _ in names]
@@ -115,7 +120,15 @@ def _spans(rows: DataFrame, shared: np.ndarray) -> DataFrame:
                     hit = bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
                     at, padded = at[hit], bytes(BEFORE) + text + bytes(LENGTH)
                     first, last = np.maximum(BEFORE - at, 0), np.minimum(BEFORE - at + len(text) - LENGTH, STARTS - 1)
-                    around = [padded[i : i + AROUND] for i in at.tolist()]
+                    around = []
+                    for i, *inside in zip(at.tolist(), first.tolist(), last.tolist()):
+                        met = (padded[i : i + AROUND], *inside)
+                        low = lowest.setdefault(met, doc)
+                        around.append(met[0] if doc <= low else None)
+                        if doc < low:
+                            lowest[met] = doc
+                    if len(lowest) > MAX_MET:
+                        lowest.clear()
                     for column, values in zip(columns, (gram[hit], [doc] * len(at), [digest] * len(at), at, first, last, around)):
                         column.extend(values)
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if n == "around" else pa.int64()) for c, n in zip(columns, names)], names)
@@ -133,7 +146,11 @@ def _spans(rows: DataFrame, shared: np.ndarray) -> DataFrame:
             end = at[row] - hit[row, ::-1].argmax(axis=1) + LENGTH
             return pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[row], table["digest"].to_numpy(np.int64)[row], begin, end)], ["doc", "digest", "begin", "end"])
 
-        for batch in batches:
+        for whole in batches:
+            settled = whole.filter(pc.is_null(whole.column("around")))
+            doc, digest, at, first, last = (settled.column(c).to_numpy() for c in ("doc", "digest", "at", "first", "last"))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc, digest, at - BEFORE + first, at - BEFORE + last + LENGTH)], ["doc", "digest", "begin", "end"])
+            batch = whole.filter(pc.is_valid(whole.column("around")))
             for start in range(0, batch.num_rows, SORTED_ROWS):
                 part = batch.slice(start, SORTED_ROWS).to_pandas()
                 table = pd.concat([held, part], ignore_index=True) if held is not None else part
@@ -142,7 +159,8 @@ def _spans(rows: DataFrame, shared: np.ndarray) -> DataFrame:
                 known = len(held)
 
     near = rows.select("doc", "text", "digest").mapInArrow(surroundings, "gram bigint, doc bigint, digest bigint, at bigint, first bigint, last bigint, around binary")
-    return near.repartition("gram").sortWithinPartitions("gram", "doc").mapInArrow(repeated, "doc bigint, digest bigint, begin bigint, end bigint")
+    # Settled rows need no neighbours, so they are dealt by document.
+    return near.repartition(F.when(F.col("around").isNull(), F.col("doc")).otherwise(F.col("gram"))).sortWithinPartitions("gram", "doc").mapInArrow(repeated, "doc bigint, digest bigint, begin bigint, end bigint")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
