@@ -672,11 +672,9 @@ def approx_distinct_words(spark: SparkSession, folder: str, rsd: float = 0.01) -
 
     current = articles(spark, folder).select("article_id", "text", normalized_feed("feed").alias("feed"))
     per_feed = current.groupBy("feed").agg(F.count("*").alias("articles"))
-    terms = sentences.explode_terms(sentences.sentence_table(current, KEY), KEY)
-    feeds = current.select("article_id", "feed")
-    words = terms.join(feeds, "article_id").groupBy("feed").agg(
-        F.approx_count_distinct("word", rsd).alias("distinct_words")
-    )
+    keys = [*KEY, "feed"]
+    terms = sentences.explode_terms(sentences.sentence_table(current, keys), keys)
+    words = terms.groupBy("feed").agg(F.approx_count_distinct("word", rsd).alias("distinct_words"))
     joined = per_feed.join(words, "feed", "left")
     return joined.select("feed", "articles", F.coalesce("distinct_words", F.lit(0)).cast("long").alias("distinct_words"))
 
@@ -753,8 +751,7 @@ def train_sentence_selector(spark: SparkSession, folder: str) -> DataFrame:
     from keyline.plans import selector
     from keyline.sources.feed import read_table
 
-    evals = read_table(spark, folder, "summary_evals").where(F.col("true_summary").isNotNull())
-    references = evals.groupBy(F.col("doc_id").alias("article_id")).agg(F.min("true_summary").alias("reference"))
+    references = selector.joined_references(read_table(spark, folder, "summary_evals"))
     return selector.train_sentence_selector(articles(spark, folder), references)
 
 

@@ -26,6 +26,15 @@ from keyline.plans import summarize as plan
 FEATURES = ["score", "rank_share", "position_share", "n_words"]
 
 
+def joined_references(evals: DataFrame) -> DataFrame:
+    """``article_id`` and ``reference``: all different reference summaries of an article, a line each.
+
+    An article has one reference per evaluated system at most.
+    """
+    given = evals.where(F.col("true_summary").isNotNull()).groupBy(F.col("doc_id").alias("article_id"))
+    return given.agg(F.array_join(F.array_sort(F.collect_set("true_summary")), "\n").alias("reference"))
+
+
 def sentence_features(articles: DataFrame) -> DataFrame:
     """Per node: features, the sentence text, n_nodes and k."""
     documents = plan.document_sentences(articles, ["article_id"], carry=("reference",))
