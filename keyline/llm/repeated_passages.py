@@ -7,8 +7,10 @@ strings start in buckets by their first 16 bytes, the buckets are refined by the
 bucket numbers at later offsets to 32 bytes, and those numbers are used again to
 refine to 50.
 
-A passage may stand in most documents. Of equal surroundings that a task meets, only
-those of its smallest document are sorted: the others are repeats already.
+A passage may stand in most documents, each time between other text. The strings of an
+anchor with many rows are therefore dealt one by one: a string goes by its own hash,
+and its smallest document comes first. Of equal strings that a task meets, only those
+of the smallest document are dealt: the others are repeats already.
 """
 
 from __future__ import annotations
@@ -31,8 +33,10 @@ BEFORE = STARTS - 1
 AROUND = BEFORE + LENGTH
 FILTER_BLOCK_BITS = 32768
 MAX_FILTER_BLOCKS = 8192  # 32 MB; a fuller filter lets more unshared anchors through, with the same result
+COMMON_FILTER_BITS = 1024  # for each common anchor; others let through are only dealt by string too
+COMMON_ROWS = 2000  # an anchor with more rows is common
 SORTED_ROWS = 20_000
-MAX_MET = 200_000  # surroundings that a task remembers, about 60 MB; forgetting them only sorts more rows
+MET_STRINGS = 1 << 20  # strings of common anchors that a task compares at a time, about 40 MB
 LAST = 2**63 - 1
 
 
@@ -53,36 +57,61 @@ def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[: len(values) - (size - width)], values[size - width :])
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Offset and hash of each gram that is the smallest of a 50-byte string."""
+def _grams(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each gram, and the smallest hash in each 50-byte string."""
     if len(text) < LENGTH:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+        return np.empty(0, np.uint64), np.empty(0, np.uint64)
     hashes = gram_hashes(np.frombuffer(text, np.uint8))
-    smallest = np.pad(_sliding(hashes, STARTS, np.minimum), BEFORE)
-    at = np.flatnonzero(_sliding(smallest, STARTS, np.maximum) == hashes)
-    return at, hashes[at].view(np.int64)
+    return hashes, _sliding(hashes, STARTS, np.minimum)
 
 
-def _shared_filter(rows: DataFrame) -> np.ndarray:
-    """Bits of the anchors that two documents or more have."""
+def _anchors(hashes: np.ndarray, smallest: np.ndarray) -> np.ndarray:
+    """Offset of each gram that is the smallest of a 50-byte string."""
+    return np.flatnonzero(_sliding(np.pad(smallest, BEFORE), STARTS, np.maximum) == hashes) if len(hashes) else np.empty(0, np.int64)
 
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.unique(anchors(text.as_py())[1]) for text in batch.column(1)]
-            docs = np.repeat(batch.column(0).to_numpy(), [len(g) for g in found])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, np.empty(0, np.int64)])), pa.array(docs)], ["gram", "doc"])
 
-    spread = rows.select("doc", "text").mapInArrow(grams, "gram bigint, doc bigint").groupBy("gram").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
-    shared = written(spread.filter("low < high").select("gram"), "shared-anchors")
-    blocks = max(1, min(shared.count() * 32 // FILTER_BLOCK_BITS, MAX_FILTER_BLOCKS))
+def _string_hashes(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A hash of the 50-byte string at each offset, from the hashes of four grams that cover it."""
+    x = hashes[at]
+    for offset in (GRAM, 2 * GRAM, LENGTH - GRAM):
+        x = (x ^ x >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + hashes[at + offset]
+    return x
+
+
+def _filter(grams: DataFrame, bits_each: int) -> np.ndarray:
+    """Bits of the given anchors."""
+    blocks = max(1, min(grams.count() * bits_each // FILTER_BLOCK_BITS, MAX_FILTER_BLOCKS))
     bit = F.pmod("gram", F.lit(blocks * FILTER_BLOCK_BITS))
-    filled = shared.groupBy(F.floor(bit / FILTER_BLOCK_BITS).cast("int").alias("block")).agg(F.bitmap_construct_agg(bit % FILTER_BLOCK_BITS).alias("bits"))
+    filled = grams.groupBy(F.floor(bit / FILTER_BLOCK_BITS).cast("int").alias("block")).agg(F.bitmap_construct_agg(bit % FILTER_BLOCK_BITS).alias("bits"))
     bits = np.zeros((blocks, FILTER_BLOCK_BITS // 8), np.uint8)
     for row in filled.toLocalIterator():  # MAX_FILTER_BLOCKS rows at most
         bits[row["block"]] = np.frombuffer(row["bits"], np.uint8)
     return bits.reshape(-1)
 
 
+def _has(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    bit = grams.view(np.int64) % (8 * len(bits))
+    return bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
+
+
+def _shared_anchors(rows: DataFrame) -> DataFrame:
+    """``gram`` and ``n``, the number of places, of the anchors that two documents or more have."""
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for text in batch.column(1):
+                hashes, smallest = _grams(text.as_py())
+                found.append(np.unique(hashes[_anchors(hashes, smallest)].view(np.int64), return_counts=True))
+            docs = np.repeat(batch.column(0).to_numpy(), [len(g) for g, _ in found])
+            gram, n = (np.concatenate([*(f[i] for f in found), np.empty(0, np.int64)]) for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(docs), pa.array(n)], ["gram", "doc", "n"])
+
+    spread = rows.select("doc", "text").mapInArrow(grams, "gram bigint, doc bigint, n bigint")
+    counted = spread.groupBy("gram").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.sum("n").alias("n"))
+    return written(counted.filter("low < high").select("gram", "n"), "shared-anchors")
+
+
 def _refine(buckets: np.ndarray, later: np.ndarray) -> np.ndarray:
     """New bucket numbers for strings by their own bucket and the one at a later offset."""
     pairs = buckets.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + (later.astype(np.uint64) ^ later.astype(np.uint64) >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93)
@@ -104,52 +133,110 @@ def earlier_strings(around: np.ndarray, docs: np.ndarray, first: np.ndarray, las
     return inside & (smallest[by_50] < each)
 
 
-def _spans(rows: DataFrame, shared: np.ndarray) -> DataFrame:
-    """``doc``, ``digest``, ``begin``, ``end`` of the repeated bytes around each shared anchor."""
-    names = ["gram", "doc", "digest", "at", "first", "last", "around"]
-    filter_ = rows.sparkSession.sparkContext.broadcast(shared)
+def _new_keys(*columns: np.ndarray) -> np.ndarray:
+    """Where sorted rows differ from the row before."""
+    return np.r_[True, np.any([c[1:] != c[:-1] for c in columns], axis=0)][: len(columns[0])]
 
-    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, lowest = filter_.value, {}
+
+def _settle(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Split rows of ``gram``, ``string``, ``doc``, ``digest``, ``at`` into those of each string's smallest document and runs of the others.
+
+    A run has ``doc``, ``digest`` and its first and last string.
+    """
+    gram, string, doc, _, _ = strings = strings[:, np.lexsort((strings[2], strings[1], strings[0]))]
+    new = _new_keys(gram, string)
+    later = doc > doc[np.flatnonzero(new)][np.cumsum(new) - 1]
+    runs = strings[2:, later]
+    doc, digest, at = runs = runs[:, np.lexsort(runs[::-1])]
+    begins = _new_keys(doc, digest)
+    begins[1:] |= at[1:] > at[:-1] + LENGTH
+    first = np.flatnonzero(begins)
+    return strings[:, ~later], np.stack([doc[first], digest[first], at[first], at[np.r_[first[1:], len(at)][: len(first)] - 1]])
+
+
+def rows_to_compare(rows: DataFrame) -> DataFrame:
+    """What must meet to find the repeats in ``rows`` (``doc``, ``text``, ``digest``): all of one ``gram`` and ``string``.
+
+    A row stands for the strings from ``at - BEFORE + first`` to ``at - BEFORE + last``
+    of its document. They are those ``around`` an anchor, or one ``string`` of a common
+    anchor. With neither they are repeats already, and ``gram`` is only the document.
+    """
+    names = ["gram", "string", "doc", "digest", "at", "first", "last", "around"]
+    anchors = _shared_anchors(rows)
+    filters = rows.sparkSession.sparkContext.broadcast((_filter(anchors, 32), _filter(anchors.filter(F.col("n") > COMMON_ROWS), COMMON_FILTER_BITS)))
+
+    def dealt(strings: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        (gram, string, doc, digest, at), (run_doc, run_digest, begin, end) = _settle(np.concatenate(strings, axis=1))
+        for gram, string, doc, digest, at, last in (
+            (gram, pa.array(string), doc, digest, at, np.full(len(at), BEFORE)),
+            (run_doc, pa.nulls(len(begin), pa.int64()), run_doc, run_digest, begin, end - begin + BEFORE),
+        ):
+            columns = [gram, string, doc, digest, at, np.full(len(at), BEFORE), last, pa.nulls(len(at), pa.binary())]
+            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (shared, common), strings, n_strings = filters.value, [], 0
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part, columns = batch.slice(start, 500), [[] for _ in names]
                 for doc, text, digest in zip(*(c.to_pylist() for c in part.columns)):
-                    at, gram = anchors(text)
-                    bit = gram % (8 * len(bits))
-                    hit = bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
-                    at, padded = at[hit], bytes(BEFORE) + text + bytes(LENGTH)
+                    hashes, smallest = _grams(text)
+                    at = _anchors(hashes, smallest)
+                    at = at[_has(shared, hashes[at])]
+                    often = _has(common, hashes[at])
+                    if often.any():
+                        own = np.flatnonzero(_has(common, smallest))
+                        own = own[_has(shared, smallest[own])]
+                        strings.append(np.stack([smallest[own].view(np.int64), _string_hashes(hashes, own).view(np.int64), np.full(len(own), doc), np.full(len(own), digest), own]))
+                        n_strings += len(own)
+                        if n_strings >= MET_STRINGS:
+                            yield from dealt(strings)
+                            strings, n_strings = [], 0
+                    at, padded = at[~often], bytes(BEFORE) + text + bytes(LENGTH)
                     first, last = np.maximum(BEFORE - at, 0), np.minimum(BEFORE - at + len(text) - LENGTH, STARTS - 1)
-                    around = []
-                    for i, *inside in zip(at.tolist(), first.tolist(), last.tolist()):
-                        met = (padded[i : i + AROUND], *inside)
-                        low = lowest.setdefault(met, doc)
-                        around.append(met[0] if doc <= low else None)
-                        if doc < low:
-                            lowest[met] = doc
-                    if len(lowest) > MAX_MET:
-                        lowest.clear()
-                    for column, values in zip(columns, (gram[hit], [doc] * len(at), [digest] * len(at), at, first, last, around)):
+                    around = [padded[i : i + AROUND] for i in at.tolist()]
+                    for column, values in zip(columns, (hashes[at].view(np.int64), [None] * len(at), [doc] * len(at), [digest] * len(at), at, first, last, around)):
                         column.extend(values)
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if n == "around" else pa.int64()) for c, n in zip(columns, names)], names)
+        if strings:
+            yield from dealt(strings)
 
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, known = None, 0  # of an anchor that goes on, each different surrounding is held once
+    return rows.select("doc", "text", "digest").mapInArrow(compared, "gram bigint, string bigint, doc bigint, digest bigint, at bigint, first bigint, last bigint, around binary")
 
-        def found(table: pd.DataFrame, known: int) -> pa.RecordBatch:
-            around = np.frombuffer(b"".join(table["around"]), np.uint8).reshape(-1, AROUND)
-            doc, at, first, last = (table[c].to_numpy(np.int64) for c in ("doc", "at", "first", "last"))
-            hit = earlier_strings(around, doc, first, last)
-            row = np.flatnonzero(hit.any(axis=1))
-            row = row[row >= known]
-            begin = at[row] - BEFORE + hit[row].argmax(axis=1)
-            end = at[row] - hit[row, ::-1].argmax(axis=1) + LENGTH
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[row], table["digest"].to_numpy(np.int64)[row], begin, end)], ["doc", "digest", "begin", "end"])
 
+def _spans(rows: DataFrame) -> DataFrame:
+    """``doc``, ``digest``, ``begin``, ``end`` of the repeated bytes in ``rows``."""
+
+    def spans(doc: np.ndarray, digest: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (doc, digest, begin, end)], ["doc", "digest", "begin", "end"])
+
+    def found(table: pd.DataFrame, known: int) -> pa.RecordBatch:
+        around = np.frombuffer(b"".join(table["around"]), np.uint8).reshape(-1, AROUND)
+        doc, at, first, last = (table[c].to_numpy(np.int64) for c in ("doc", "at", "first", "last"))
+        hit = earlier_strings(around, doc, first, last)
+        row = np.flatnonzero(hit.any(axis=1))
+        row = row[row >= known]
+        begin = at[row] - BEFORE + hit[row].argmax(axis=1)
+        end = at[row] - hit[row, ::-1].argmax(axis=1) + LENGTH
+        return spans(doc[row], table["digest"].to_numpy(np.int64)[row], begin, end)
+
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, known = None, 0  # of an anchor that goes on, each different surrounding is held once
+        string_before = np.empty((3, 0), np.int64)  # the string that goes on, with its smallest document
         for whole in batches:
-            settled = whole.filter(pc.is_null(whole.column("around")))
+            alone = pc.is_null(whole.column("around"))
+            settled = whole.filter(pc.and_(alone, pc.is_null(whole.column("string"))))
             doc, digest, at, first, last = (settled.column(c).to_numpy() for c in ("doc", "digest", "at", "first", "last"))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc, digest, at - BEFORE + first, at - BEFORE + last + LENGTH)], ["doc", "digest", "begin", "end"])
+            yield spans(doc, digest, at - BEFORE + first, at - BEFORE + last + LENGTH)
+            strings = whole.filter(pc.is_valid(whole.column("string")))
+            if strings.num_rows:
+                gram, string, doc = np.concatenate([string_before, np.stack([strings.column(c).to_numpy() for c in ("gram", "string", "doc")])], axis=1)
+                new = _new_keys(gram, string)
+                smallest = doc[np.flatnonzero(new)][np.cumsum(new) - 1]
+                hit = (doc > smallest)[string_before.shape[1] :]
+                string_before = np.array([gram[-1:], string[-1:], smallest[-1:]])
+                doc, digest, at = (strings.column(c).to_numpy()[hit] for c in ("doc", "digest", "at"))
+                yield spans(doc, digest, at, at + LENGTH)
             batch = whole.filter(pc.is_valid(whole.column("around")))
             for start in range(0, batch.num_rows, SORTED_ROWS):
                 part = batch.slice(start, SORTED_ROWS).to_pandas()
@@ -158,9 +245,8 @@ def _spans(rows: DataFrame, shared: np.ndarray) -> DataFrame:
                 held = table[table["gram"] == table["gram"].iloc[-1]].drop_duplicates(["around", "first", "last"])
                 known = len(held)
 
-    near = rows.select("doc", "text", "digest").mapInArrow(surroundings, "gram bigint, doc bigint, digest bigint, at bigint, first bigint, last bigint, around binary")
-    # Settled rows need no neighbours, so they are dealt by document.
-    return near.repartition(F.when(F.col("around").isNull(), F.col("doc")).otherwise(F.col("gram"))).sortWithinPartitions("gram", "doc").mapInArrow(repeated, "doc bigint, digest bigint, begin bigint, end bigint")
+    near = rows_to_compare(rows).repartition("gram", "string")
+    return near.sortWithinPartitions("gram", "string", "doc").mapInArrow(repeated, "doc bigint, digest bigint, begin bigint, end bigint")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -174,8 +260,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     keys = {"__doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)), "__digest": F.xxhash64(text)}
     rows = docs.select(keys["__doc"].alias("doc"), text.cast("binary").alias("text"), keys["__digest"].alias("digest"))
-    spans = written(_spans(rows, _shared_filter(rows)), "repeated-spans")
-    # As many spans as the document has anchors, at most.
+    spans = written(_spans(rows), "repeated-spans")
+    # As many spans as the document has bytes, at most.
     of_doc = spans.distinct().groupBy(F.col("doc").alias("__doc"), F.col("digest").alias("__digest")).agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("__spans"))
 
     @F.pandas_udf("kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")

@@ -156,7 +156,9 @@ def test_exact_copies_keep_the_longest_original(docs, texts):
     assert exact_dedup.drop_copies(docs).count() == len(groups)
 
 
-def test_passages_of_earlier_documents_are_removed(docs, texts):
+@pytest.mark.parametrize("common_rows", [repeated_passages.COMMON_ROWS, 5, 0])
+def test_passages_of_earlier_documents_are_removed(docs, texts, monkeypatch, common_rows):
+    monkeypatch.setattr(repeated_passages, "COMMON_ROWS", common_rows)
     first = {}
     for doc_id in sorted(texts):
         raw = texts[doc_id].encode()
@@ -175,6 +177,17 @@ def test_passages_of_earlier_documents_are_removed(docs, texts):
     assert removed > 1000
 
 
+def test_a_line_in_every_document_is_not_compared_in_one_place(spark):
+    rng, n = random.Random(7), 3 * repeated_passages.COMMON_ROWS
+    line = "All rights reserved. Reproduction needs our consent."  # made up, like the text on both sides
+    made_up = [(d, f"{rng.getrandbits(256):064x}{line}{rng.getrandbits(256):064x}".encode(), d) for d in range(n)]
+    rows = repeated_passages.rows_to_compare(spark.createDataFrame(made_up, "doc bigint, text binary, digest bigint"))
+    together = rows.groupBy("gram", "string").count().agg({"count": "max"}).first()[0]
+    assert together <= repeated_passages.COMMON_ROWS
+    cut = repeated_passages.remove_repeats(spark.createDataFrame([(d, t.decode()) for d, t, _ in made_up], "doc_id bigint, text string"))
+    assert cut.filter(f"repeats.n_removed >= {len(line)}").count() == n - 1
+
+
 def test_near_copies_are_linked_within_three_bits(docs, texts):
     prints = {}
     for doc_id, text in texts.items():
