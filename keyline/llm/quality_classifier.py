@@ -9,6 +9,7 @@ fit on labelled texts that are in neither dictionary.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -59,22 +60,34 @@ def fit(labelled: DataFrame, max_rows: int = 4000, dictionary_bytes: int = 1 <<
     """Learn from ``labelled`` rows (``text``, ``quality`` 0 or 1).
 
     The sample is bounded: at most ``max_rows`` rows of each label, chosen by a
-    hash of the text, and of each text the first 8 chunks. Half of them fill the
-    dictionaries, with up to ``example_bytes`` each; the others fit the weights,
-    in their true proportion. Rows without text or label are left out; without any
-    row of a label the score is the share of the other.
+    hash of the text. Half of them are for the dictionaries: each gives up to
+    ``example_bytes`` from a place that its hash chooses in the whole text, until
+    a dictionary has ``dictionary_bytes``. The others fit the weights with their
+    whole texts, in their true proportion. Rows without text or label are left out;
+    without any row of a label the score is the share of the other.
     """
-    usable = labelled.filter("text <> '' AND quality IN (0, 1)")
+    usable = labelled.filter("text <> '' AND quality IN (0, 1)").select("quality", F.xxhash64("text").alias("at"), F.col("text").cast("binary").alias("text"))
     rates = {r["quality"]: r["n"] for r in usable.groupBy("quality").agg(F.count("*").alias("n")).collect()}
-    picked = usable.select(F.col("text").substr(1, 8 * CHUNK_BYTES).cast("binary").alias("text"), F.xxhash64("text").alias("at"), "quality")
-    rows = {q: [bytes(r["text"]) for r in picked.filter(F.col("quality") == q).orderBy("at").limit(max_rows).collect()] for q in (0, 1)}
-
-    def examples(texts: list[bytes]) -> bytes:
-        return b"\n".join(t[:example_bytes] for t in texts[::2])[:dictionary_bytes].ljust(8, b"\n")
-
-    model = QualityModel(examples(rows[1]), examples(rows[0]))
-    tests = [(model.features(text), q) for q in (0, 1) for text in rows[q][1::2]]
-    x, y = np.array([t[0] for t in tests]).reshape(-1, 5), np.array([t[1] for t in tests], float)
+    place = F.pmod("at", F.greatest(F.octet_length("text") - example_bytes + 1, F.lit(1))).cast("int")
+    picked = usable.select("quality", "at", F.substring("text", place + 1, F.lit(example_bytes)).alias("example"))
+    rows = {q: picked.filter(F.col("quality") == q).orderBy("at").limit(max_rows).collect() for q in (0, 1)}
+
+    def examples(q: int) -> bytes:
+        return b"\n".join(bytes(r["example"]) for r in rows[q][::2])[:dictionary_bytes].ljust(8, b"\n")
+
+    model = QualityModel(examples(1), examples(0))
+
+    @F.pandas_udf("array<double>")
+    def features(texts):
+        return texts.map(model.features)
+
+    # Whole texts stay on the executors. Equal ones are measured once and count as often as they were chosen.
+    chosen = Counter((q, r["at"]) for q in (0, 1) for r in rows[q][1::2])
+    wanted = labelled.sparkSession.createDataFrame([(*key, n) for key, n in chosen.items()], "quality int, at bigint, n int")
+    texts = usable.join(F.broadcast(wanted), ["quality", "at"]).groupBy("quality", "at", "n").agg(F.any_value("text").alias("text"))
+    tests = sorted(texts.select("quality", "at", "n", features("text").alias("x")).collect())
+    times = [t["n"] for t in tests]
+    x, y = np.repeat(np.array([t["x"] for t in tests]).reshape(-1, 5), times, axis=0), np.repeat(np.array([t["quality"] for t in tests], float), times)
     weights = _logistic(x, y)
     # The sample may hold more of the rarer label than the corpus: shift the odds back.
     if all(rates.get(q) and len(rows[q]) > 1 for q in (0, 1)):

@@ -228,6 +228,16 @@ def test_quality_score_tells_held_out_texts_apart(spark):
     assert all(0 <= r["score"] <= 1 for r in scored)
 
 
+def test_quality_is_learned_from_whole_texts(spark):
+    rng = random.Random(4)
+    some = lambda words, n: " ".join(rng.choices(words.split(), k=n))
+    # Made-up texts that begin alike and differ only after 17,000 characters.
+    text = lambda q: some("stone paper window garden letter", 3000) + some("the quiet river walked along" if q else "click$$ WIN!! free### now%% cash**", 3000)
+    labelled = spark.createDataFrame([(text(i % 2), i % 2) for i in range(80)], "text string, quality int")
+    model = quality_classifier.fit(labelled)
+    assert min(model.score(text(1).encode()) for _ in range(10)) > 0.5 > max(model.score(text(0).encode()) for _ in range(10))
+
+
 OPERATORS = [
     quality_rules.apply_rules, lambda d: sharding.shard_documents(d, 3), lambda d: byte_bpe.decode_documents(byte_bpe.encode_documents(d)),
     packing.pack_documents, line_dedup.drop_shared_lines, exact_dedup.mark_copies, exact_dedup.drop_copies, repeated_passages.remove_repeats, simhash.near_duplicates,
