@@ -249,12 +249,22 @@ def _spans(rows: DataFrame) -> DataFrame:
     return near.sortWithinPartitions("gram", "string", "doc").mapInArrow(repeated, "doc bigint, digest bigint, begin bigint, end bigint")
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def _widened(text: bytes, begin: int, end: int) -> tuple[int, int]:
+    """The span with all of the UTF-8 characters that it cuts."""
+    while 0 < begin < len(text) and text[begin] & 0xC0 == 0x80:
+        begin -= 1
+    while end < len(text) and text[end] & 0xC0 == 0x80:
+        end += 1
+    return begin, end
+
+
+def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """Find the bytes of each document covered by a 50-byte string of a smaller ``doc_id``.
 
     Returns ``docs`` plus the struct ``repeats``: ``kept`` (the other bytes),
     ``n_bytes``, ``n_removed`` and ``n_spans`` (runs removed). All is judged on the
-    input. A null text counts as empty, a null ``doc_id`` as the largest; rows of equal
+    input. With ``whole_characters``, a character that is repeated in part is removed
+    as a whole, so ``kept`` is text again. A null text counts as empty, a null ``doc_id`` as the largest; rows of equal
     ``doc_id`` do not affect each other. An empty table gives an empty result.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -270,6 +280,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for text, begin, end in zip(texts, begins, ends):
             kept, at, runs = [], 0, 0
             for b, e in zip(begin, end) if begin is not None else ():
+                if whole_characters:
+                    b, e = _widened(text, b, e)
                 if b > at or not runs:
                     kept.append(text[at:b])
                     runs += 1
