@@ -13,3 +13,12 @@ def test_cuts_drop_split_characters_and_keep_replacement_characters(spark):
     want = "A real \ufffd stays.  second"
     assert left[0] == (texts[0], len(texts[0]))
     assert left[1][0].replace(" ", "") == want.replace(" ", "") and left[1][1] == len(left[1][0])
+
+
+def test_one_near_copy_stays_also_without_ids(spark):
+    rng = random.Random(6)
+    one, two, three = (" ".join(f"{rng.getrandbits(40):x}" for _ in range(50)) for _ in range(3))
+    made_up = [(None, one), (7, one), (5, one), (5, one), (None, two), (None, two), (None, three)]
+    docs = spark.createDataFrame(made_up, "doc_id bigint, text string")
+    left = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(left, key=str) == sorted([(5, one), (None, two), (None, three)], key=str)
