@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm import byte_bpe, exact_dedup, line_dedup, packing, quality_classifier, quality_rules, repeated_passages, sharding, simhash, token_files
+from keyline.llm import byte_bpe, exact_dedup, filter_audit, line_dedup, mixing, packing, quality_classifier, quality_rules, repeated_passages, sharding, simhash, token_files
 from keyline.session import scratch_dir
 from keyline.sources.feed import read_table
 
@@ -88,3 +88,13 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes in every language and order of application."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that a weighted mix of all sources takes of each document."""
+    return mixing.mix_sources(read_table(spark, folder, "documents"))
