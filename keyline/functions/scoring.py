@@ -17,10 +17,10 @@ def smoothed_idf(n_sentences: Column | str, df: Column | str) -> Column:
     return F.log((n + 2.0) / (d + 1.0))
 
 
-def summary_size(n_nodes: Column | str) -> Column:
-    """k = floor(n / 2 + 0.5) + 1, halves rounded up; an int column."""
+def summary_size(n_nodes: Column | str, ratio: Column | float = 0.5) -> Column:
+    """k = floor(ratio * n + 0.5) + 1, halves rounded up; an int column."""
     n = F.col(n_nodes) if isinstance(n_nodes, str) else n_nodes
-    return (F.floor((n + 1) / 2) + 1).cast("int")
+    return (F.floor(n * ratio + 0.5) + 1).cast("int")
 
 
 def tie_score(score: Column | str) -> Column:

@@ -7,6 +7,9 @@ the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,6 +53,8 @@ PLACEHOLDER = "\u0001"
 
 # A word token: a maximal run of ASCII letters, digits and underscore.
 WORD_PATTERN = r"[a-z0-9_]+"
+# The same for any script: letters with their combining marks, decimal digits, underscore.
+UNICODE_WORD_PATTERN = r"[\p{L}\p{M}\p{Nd}_]+"
 
 
 def sentence_array(text: Column | str) -> Column:
@@ -68,24 +73,53 @@ def sentence_array(text: Column | str) -> Column:
     return F.array_remove(pieces, "")
 
 
-def word_tokens(text: Column | str) -> Column:
-    """Lower-case ASCII word tokens of a string, in order, repeats kept."""
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
+def word_tokens(text: Column | str, pattern: str = WORD_PATTERN) -> Column:
+    """Lower-case word tokens of a string, in order, repeats kept."""
+    return F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
 
 
-def lower_word_tokens(text: Column | str) -> Column:
+def lower_word_tokens(text: Column | str, pattern: str = WORD_PATTERN) -> Column:
     """Word tokens of a string that is already lower-case."""
-    return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def is_stop_word(word: Column) -> Column:
-    """True for a word of the English stop list (a hashed set lookup)."""
-    return word.isin(*STOP_WORDS)
+def is_stop_word(word: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
+    """True for a word of the stop list (a hashed set lookup)."""
+    return word.isin(*stop_words) if stop_words else F.lit(False)
 
 
-def without_stop_words(words: Column | str) -> Column:
+def without_stop_words(words: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> Column:
     """The words of an array that are not stop words, order and repeats kept."""
-    return F.filter(words, lambda w: ~is_stop_word(w))
+    return F.filter(words, lambda w: ~is_stop_word(w, stop_words))
+
+
+@dataclass(frozen=True)
+class WordRules:
+    """What a word is, and which words say nothing about a sentence.
+
+    ``stop_words`` is one list, or a list for each value of the column ``lang``. Rows
+    of another value then keep all their words.
+    """
+
+    pattern: str = WORD_PATTERN
+    stop_words: Sequence[str] | Mapping[str, Sequence[str]] = STOP_WORDS
+    lang: str | None = None
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """Columns that the rules read beside the text."""
+        return () if self.lang is None else (self.lang,)
+
+    def is_stop_word(self, word: Column) -> Column:
+        if self.lang is None:
+            return is_stop_word(word, self.stop_words)
+        listed = F.lit(False)
+        for lang, words in self.stop_words.items():
+            listed = F.when(F.col(self.lang) == lang, is_stop_word(word, words)).otherwise(listed)
+        return listed
+
+
+ENGLISH = WordRules()
 
 
 def sql_string_list(values) -> str:

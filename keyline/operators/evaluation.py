@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyline.functions.text import word_tokens
+from keyline.functions.text import WORD_PATTERN, word_tokens
 from keyline.operators.weighting import tfidf
 
 
@@ -32,15 +32,15 @@ def word_sets(summaries: DataFrame, keys: Sequence[str], summary: str = "summary
     )
 
 
-def unigram_recall(predicted: Column | str, reference: Column | str) -> Column:
+def unigram_recall(predicted: Column | str, reference: Column | str, pattern: str = WORD_PATTERN) -> Column:
     """Distinct tokens shared by the two texts over the reference's token count.
 
     The denominator counts repeats, so a perfect prediction can score below
     1. NULL when the reference is NULL or has no token; 0.0 when only the
     prediction is NULL or wordless. Case does not matter.
     """
-    ref_tokens = word_tokens(_col(reference))
-    pred_tokens = F.coalesce(word_tokens(_col(predicted)), F.array().cast("array<string>"))
+    ref_tokens = word_tokens(_col(reference), pattern)
+    pred_tokens = F.coalesce(word_tokens(_col(predicted), pattern), F.array().cast("array<string>"))
     shared = F.size(F.array_intersect(F.array_distinct(pred_tokens), F.array_distinct(ref_tokens)))
     n_ref = F.size(ref_tokens)
     return F.when(ref_tokens.isNull() | (n_ref == 0), F.lit(None).cast("double")).otherwise(shared / n_ref)

@@ -85,9 +85,11 @@ def rank_sentences(scores: DataFrame, keys: Sequence[str] = ARTICLE_KEY) -> Data
     return scores.select("*", F.row_number().over(order).cast("int").alias("position"))
 
 
-def top_sentences(ranked: DataFrame) -> DataFrame:
-    """Nodes with position <= k = floor(n / 2 + 0.5) + 1; adds ``k``."""
-    with_k = ranked.select("*", summary_size("n_nodes").alias("k"))
+def top_sentences(ranked: DataFrame, ratio: float = SUMMARY_RATIO) -> DataFrame:
+    """Nodes with position <= k = floor(ratio * n + 0.5) + 1; adds ``k``."""
+    if not 0.0 <= ratio <= 1.0:
+        raise ValueError(f"ratio must lie in [0, 1], got {ratio}")
+    with_k = ranked.select("*", summary_size("n_nodes", ratio).alias("k"))
     return with_k.where(F.col("position") <= F.col("k"))
 
 

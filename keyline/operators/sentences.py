@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyline.functions.text import (
+    ENGLISH,
+    STOP_WORDS,
+    WORD_PATTERN,
+    WordRules,
     is_stop_word,
     lower_word_tokens,
     sentence_array,
@@ -50,24 +54,24 @@ def split_sentences(articles: DataFrame, keys: Sequence[str] = ARTICLE_KEY, text
     return sentences.select(*keys, "sent_pos", sentence_id(keys).alias("sent_id"), "sentence")
 
 
-def tokenize(sentences: DataFrame, keys: Sequence[str] = ARTICLE_KEY) -> DataFrame:
-    """Lower-case ASCII word tokens of every sentence; empty arrays kept."""
-    return sentences.select(*keys, "sent_pos", lower_word_tokens("sentence").alias("words"))
+def tokenize(sentences: DataFrame, keys: Sequence[str] = ARTICLE_KEY, pattern: str = WORD_PATTERN) -> DataFrame:
+    """The parts of every sentence that match ``pattern`` (lower-case ASCII words); empty arrays kept."""
+    return sentences.select(*keys, "sent_pos", lower_word_tokens("sentence", pattern).alias("words"))
 
 
-def remove_stopwords(tokens: DataFrame, keys: Sequence[str] = ARTICLE_KEY) -> DataFrame:
-    """Token arrays without English stop words, order and repeats kept."""
-    return tokens.select(*keys, "sent_pos", without_stop_words("words").alias("filtered"))
+def remove_stopwords(tokens: DataFrame, keys: Sequence[str] = ARTICLE_KEY, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+    """Token arrays without ``stop_words`` (English), order and repeats kept."""
+    return tokens.select(*keys, "sent_pos", without_stop_words("words", stop_words).alias("filtered"))
 
 
-def explode_terms(sentences: DataFrame, keys: Sequence[str] = ARTICLE_KEY, extra: Sequence[str] = ()) -> DataFrame:
+def explode_terms(sentences: DataFrame, keys: Sequence[str] = ARTICLE_KEY, extra: Sequence[str] = (), words: WordRules = ENGLISH) -> DataFrame:
     """One row per remaining word occurrence: keys, [extra], sent_pos, word.
 
     Exploding first and filtering the rows keeps the stop-word test a hashed
     set lookup inside generated code rather than an interpreted lambda.
     """
-    exploded = sentences.select(*keys, *extra, "sent_pos", F.explode(lower_word_tokens("sentence")).alias("word"))
-    return exploded.where(~is_stop_word(F.col("word")))
+    exploded = sentences.select(*keys, *extra, *words.columns, "sent_pos", F.explode(lower_word_tokens("sentence", words.pattern)).alias("word"))
+    return exploded.where(~words.is_stop_word(F.col("word"))).drop(*words.columns)
 
 
 def group_sentences(sentences: DataFrame, keys: Sequence[str] = ARTICLE_KEY) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyline.functions.scoring import smoothed_idf
+from keyline.functions.text import ENGLISH, WordRules
 from keyline.operators.sentences import ARTICLE_KEY, explode_terms
 
 
@@ -27,7 +28,7 @@ def sentence_frequency(terms: DataFrame, keys: Sequence[str] = ARTICLE_KEY) -> D
     return terms.groupBy(*keys, "word").agg(F.count_distinct("sent_pos").alias("df"))
 
 
-def tfidf(sentences: DataFrame, keys: Sequence[str] = ARTICLE_KEY) -> DataFrame:
+def tfidf(sentences: DataFrame, keys: Sequence[str] = ARTICLE_KEY, words: WordRules = ENGLISH) -> DataFrame:
     """Postings with tf, df, idf, tf_idf and squared_tfidf.
 
     ``sentences`` is the output of ``sentence_table`` (it carries N as
@@ -36,7 +37,7 @@ def tfidf(sentences: DataFrame, keys: Sequence[str] = ARTICLE_KEY) -> DataFrame:
     Output: keys, n_sentences, sent_pos, word, tf, df, idf, tf_idf,
     squared_tfidf.
     """
-    terms = explode_terms(sentences, keys, extra=("n_sentences",))
+    terms = explode_terms(sentences, keys, extra=("n_sentences",), words=words)
     tf = terms.groupBy(*keys, "n_sentences", "sent_pos", "word").agg(F.count("*").alias("tf"))
     by_word = Window.partitionBy(*keys, "word")
     with_df = tf.select("*", F.count("*").over(by_word).alias("df"))

@@ -242,6 +242,7 @@ def run_summarize_and_score(
     limit: int | None = None,
     sep: str = plan.DEFAULT_SEP,
     fmt: str = "parquet",
+    ratio: float = ranking.SUMMARY_RATIO,
 ) -> DataFrame:
     """The whole job: current articles -> summaries and recall, written twice.
 
@@ -257,7 +258,7 @@ def run_summarize_and_score(
     current = current_articles(feed)
     if limit is not None:
         current = plan.by_document(limit_articles(current, limit), KEY)
-    result = plan.summarize_and_score(current, KEY, reset_prob=reset_prob, iterations=iterations, sep=sep)
+    result = plan.summarize_and_score(current, KEY, reset_prob=reset_prob, iterations=iterations, sep=sep, ratio=ratio)
     sinks.write_table(result, f"{out_dir}/result")
     table = spark.read.parquet(f"{out_dir}/result")
     if fmt == "text":

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.functions.sql import STOP_LIST_SQL, document_ctes, recall_sql
-from keyline.operators import evaluation
+from keyline.operators import evaluation, rouge
 from keyline.plans import summarize as plan
 from keyline.sources.feed import read_table
 
@@ -121,3 +121,8 @@ def documents_with_headlines(spark: SparkSession, folder: str) -> DataFrame:
 
 def summarize_documents(spark: SparkSession, folder: str) -> DataFrame:
     return plan.summarize_and_score(documents_with_headlines(spark, folder), ["doc_id"])
+
+
+def rouge_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """ROUGE-1, ROUGE-2 and ROUGE-L of every evaluated summary; copies count once."""
+    return rouge.rouge_scores(summary_pairs(spark, folder), PAIR_KEY, "predited_summary", "true_summary")

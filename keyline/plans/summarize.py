@@ -17,11 +17,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyline.functions.text import sentence_array
+from keyline.functions.text import ENGLISH, WordRules, sentence_array
 from keyline.operators.evaluation import unigram_recall
 from keyline.operators.ranking import (
     DEFAULT_ITERATIONS,
     DEFAULT_RESET_PROB,
+    SUMMARY_RATIO,
     rank_sentences,
     textrank_postings,
     top_sentences,
@@ -42,14 +43,15 @@ def sentence_scores(
     keys: Sequence[str] = ARTICLE_KEY,
     reset_prob: float = DEFAULT_RESET_PROB,
     iterations: int = DEFAULT_ITERATIONS,
+    words: WordRules = ENGLISH,
 ) -> DataFrame:
     """TextRank score of every node: keys, sent_pos, n_sentences, n_nodes, score."""
-    return textrank_postings(unit_postings(tfidf(sentences, keys), keys), keys, reset_prob, iterations)
+    return textrank_postings(unit_postings(tfidf(sentences, keys, words), keys), keys, reset_prob, iterations)
 
 
-def chosen_sentences(scores: DataFrame, keys: Sequence[str] = ARTICLE_KEY) -> DataFrame:
+def chosen_sentences(scores: DataFrame, keys: Sequence[str] = ARTICLE_KEY, ratio: float = SUMMARY_RATIO) -> DataFrame:
     """The k best nodes per document: keys, sent_pos, position, k, n_nodes, ..."""
-    return top_sentences(rank_sentences(scores, keys))
+    return top_sentences(rank_sentences(scores, keys), ratio)
 
 
 def predicted_sentence_ids(chosen: DataFrame, keys: Sequence[str] = ARTICLE_KEY) -> DataFrame:
@@ -66,10 +68,11 @@ def document_sentences(
     return articles.select(*keys, *carry, sentence_array(text).alias("sentences"))
 
 
-def explode_sentences(documents: DataFrame, keys: Sequence[str] = ARTICLE_KEY) -> DataFrame:
-    """Sentence rows (keys, n_sentences, sent_pos, sentence) of ``document_sentences``."""
+def explode_sentences(documents: DataFrame, keys: Sequence[str] = ARTICLE_KEY, carry: Sequence[str] = ()) -> DataFrame:
+    """Sentence rows (keys, [carry], n_sentences, sent_pos, sentence) of ``document_sentences``."""
     return documents.select(
         *keys,
+        *carry,
         F.size("sentences").cast("long").alias("n_sentences"),
         F.posexplode("sentences").alias("sent_pos", "sentence"),
     )
@@ -118,10 +121,18 @@ def summarize_and_score(
     iterations: int = DEFAULT_ITERATIONS,
     sep: str = DEFAULT_SEP,
     carry: Sequence[str] = (),
+    ratio: float = SUMMARY_RATIO,
+    words: WordRules = ENGLISH,
 ) -> DataFrame:
-    """keys, [carry], summary, headline, recall: one row per document with n >= 2."""
-    documents = document_sentences(articles, keys, text, carry=(*carry, headline))
-    scores = sentence_scores(explode_sentences(documents, keys), keys, reset_prob, iterations)
-    picked = with_chosen(documents, chosen_sentences(scores, keys), keys)
+    """keys, [carry], summary, headline, recall: one row per document with n >= 2.
+
+    ``ratio`` is the share of sentences kept; ``words`` says what a word is and which
+    ones are left out, also by language.
+    """
+    read = [c for c in words.columns if c not in carry and c not in keys]
+    documents = document_sentences(articles, keys, text, carry=(*carry, headline, *read))
+    sentences = explode_sentences(documents, keys, [c for c in words.columns if c not in keys])
+    scores = sentence_scores(sentences, keys, reset_prob, iterations, words)
+    picked = with_chosen(documents, chosen_sentences(scores, keys, ratio), keys)
     summaries = picked.select(*keys, *carry, summary_text(sep).alias("summary"), F.col(headline).alias("headline"))
-    return summaries.select("*", unigram_recall("summary", "headline").alias("recall"))
+    return summaries.select("*", unigram_recall("summary", "headline", words.pattern).alias("recall"))

@@ -1,150 +1,101 @@
 """Persistent tables kept current by merging batches of feed rows.
 
-Both tables are Parquet folders partitioned by ``bucket``, a hash of
-article_id. A merge reads only the buckets its batch touches (the bucket
-list is tiny and broadcast, so partition pruning skips the rest), writes the
-new contents of those buckets to a fresh staging folder, and then replaces
-exactly those partitions (dynamic partition overwrite). The cost of a batch
-is proportional to the buckets it touches, not to the table.
-
-Merges are idempotent: the current row of an article is the one of highest
-revision seen so far, whatever the order of batches, so re-merging a batch,
-or re-running a failed one, gives the same table.
+A merge only adds rows: what a batch says of each of its articles goes to a new folder of
+a versioned table, in one atomic commit. Which row of an article counts is decided on
+reading, by its revision. So the cost of a merge follows the batch, not the table; a
+failed run is simply run again; and merging a batch twice, or in another order, changes
+nothing. ``compact_*`` folds the folders into one, at a time of the caller's choice.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.plans import summarize as plan
 from keyline.sources import sinks
 from keyline.sources.feed import FEED_COLUMNS
+from keyline.sources.versions import VersionedTable
 
-DEFAULT_BUCKETS = 64
-CURRENT_COLUMNS = [*FEED_COLUMNS, "seen_revisions", "first_ingested_at"]
-
-
-def bucket_of(article_id: F.Column, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(article_id), F.lit(buckets)).cast("int")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+CURRENT_SCHEMA = (
+    "article_id bigint, revision int, feed string, published_at timestamp, ingested_at timestamp, lang string, "
+    "headline string, title string, text string, seen_revisions array<int>, first_ingested_at timestamp"
+)
+SUMMARY_SCHEMA = "article_id bigint, revision int, summary string, headline string, recall double"
+# The rest of an article's row, in schema order.
+FEED_REST = [c for c in FEED_COLUMNS if c != "article_id"]
 
 
-def _touched(spark: SparkSession, path: str, buckets_df: DataFrame) -> DataFrame | None:
-    if not _exists(spark, path):
-        return None
-    return spark.read.parquet(path).join(F.broadcast(buckets_df), "bucket", "left_semi")
+def _current(rows: DataFrame, revisions: F.Column, first: F.Column) -> DataFrame:
+    """Per article: its row of highest revision, all revisions seen and the earliest arrival.
 
+    Copies and older revisions collapse before the shuffle on article_id.
+    """
+    grouped = rows.groupBy("article_id").agg(
+        F.max_by(F.struct(*FEED_REST), "revision").alias("row"), F.array_sort(revisions).alias("seen_revisions"), F.min(first).alias("first_ingested_at")
+    )
+    return grouped.select("article_id", "row.*", "seen_revisions", "first_ingested_at")
 
-def _replace_buckets(spark: SparkSession, rows: DataFrame, path: str, staging_root: str) -> None:
-    staging = os.path.join(staging_root, f"stage-{uuid.uuid4().hex}")
-    rows.write.partitionBy("bucket").parquet(staging)
-    sinks.overwrite_partitions(spark.read.parquet(staging), path, ["bucket"])
 
+def merge_current(spark: SparkSession, batch: DataFrame, path: str) -> None:
+    """Merge feed rows into the current-articles table at ``path``."""
+    VersionedTable(spark, path).append(_current(batch, F.collect_set("revision"), F.col("ingested_at")))
 
-def batch_current(batch: DataFrame, buckets: int) -> DataFrame:
-    """Per article of a batch: its highest revision row, the revisions seen
-    and the earliest arrival; copies collapse map-side before the shuffle."""
-    others = [c for c in FEED_COLUMNS if c != "article_id"]
-    grouped = batch.groupBy("article_id").agg(
-        F.max_by(F.struct(*others), "revision").alias("_row"),
-        F.array_sort(F.collect_set("revision")).alias("seen_revisions"),
-        F.min("ingested_at").alias("first_ingested_at"),
-    )
-    return grouped.select(
-        "article_id", *[F.col(f"_row.{c}").alias(c) for c in others], "seen_revisions", "first_ingested_at",
-        bucket_of(F.col("article_id"), buckets).alias("bucket"),
-    )
 
+def _merged(spark: SparkSession, path: str) -> DataFrame:
+    rows = VersionedTable(spark, path).read(CURRENT_SCHEMA)
+    return _current(rows, F.array_distinct(F.flatten(F.collect_set("seen_revisions"))), F.col("first_ingested_at"))
 
-def merge_current(spark: SparkSession, batch: DataFrame, path: str, staging_root: str,
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Merge feed rows into the current-articles table at ``path``.
 
-    Returns the touched buckets (a ``bucket`` column) for follow-up merges.
-    """
-    incoming = batch_current(batch.select(*FEED_COLUMNS), buckets)
-    touched_buckets = incoming.select("bucket").distinct()
-    existing = _touched(spark, path, touched_buckets)
-    if existing is None:
-        merged = incoming.select(*CURRENT_COLUMNS, "bucket")
-    else:
-        a, b = existing.alias("a"), incoming.alias("b")
-        joined = a.join(b, ["article_id", "bucket"], "full_outer")
-        take_new = F.col("a.revision").isNull() | (F.col("b.revision") > F.col("a.revision"))
-        keep_old = F.col("b.revision").isNull()
-        picked = [
-            F.when(keep_old, F.col(f"a.{c}")).when(take_new, F.col(f"b.{c}")).otherwise(F.col(f"a.{c}")).alias(c)
-            for c in FEED_COLUMNS if c != "article_id"
-        ]
-        seen = F.array_sort(F.array_distinct(F.concat(
-            F.coalesce(F.col("a.seen_revisions"), F.array().cast("array<int>")),
-            F.coalesce(F.col("b.seen_revisions"), F.array().cast("array<int>")),
-        )))
-        first = F.least(F.col("a.first_ingested_at"), F.col("b.first_ingested_at"))
-        merged = joined.select("article_id", *picked, seen.alias("seen_revisions"), first.alias("first_ingested_at"), "bucket")
-    _replace_buckets(spark, merged.select(*CURRENT_COLUMNS, "bucket"), path, staging_root)
-    return touched_buckets
+def compact_current(spark: SparkSession, path: str) -> None:
+    """Rewrite the current-articles table as one folder with one row per article."""
+    VersionedTable(spark, path).replace(_merged(spark, path))
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The current-articles table: one row per article plus revisions seen."""
-    table = spark.read.parquet(path)
-    return table.select(
-        *FEED_COLUMNS, F.size("seen_revisions").cast("int").alias("revisions"), "first_ingested_at"
-    )
+    """The current-articles table: one row per article plus the number of revisions seen."""
+    return _merged(spark, path).select(*FEED_COLUMNS, F.size("seen_revisions").alias("revisions"), "first_ingested_at")
 
 
-def upsert_current_articles(spark: SparkSession, batches: list[DataFrame], path: str, staging_root: str,
-                            buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def upsert_current_articles(spark: SparkSession, batches: list[DataFrame], path: str) -> DataFrame:
     """Merge each batch in turn and return the table."""
     for batch in batches:
-        merge_current(spark, batch, path, staging_root, buckets)
+        merge_current(spark, batch, path)
     return read_current(spark, path)
 
 
-SUMMARY_COLUMNS = ["article_id", "revision", "summary", "headline", "recall"]
-
+def refresh_summaries(spark: SparkSession, batch: DataFrame, path: str, **settings) -> None:
+    """Summarize the articles whose current revision a batch of feed rows changes.
 
-def refresh_summaries(spark: SparkSession, batch: DataFrame, current_path: str, summaries_path: str,
-                      staging_root: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge a batch into the current table, then re-summarize only articles
-    whose current revision is not the one their summary row reflects.
-
-    The summaries table keeps a row for every current article (summary NULL
-    when it has fewer than two nodes), so the comparison needs no memory of
-    earlier runs and a failed run can simply be run again.
+    The summaries table has a row for each revision that was current after a run, with a
+    NULL summary where it has fewer than two nodes. A batch's revision is new if it is
+    above an article's highest there, so neither earlier texts nor a memory of earlier
+    runs is needed. ``settings`` go to ``summarize_and_score``.
     """
-    touched = merge_current(spark, batch, current_path, staging_root, buckets)
-    current = _touched(spark, current_path, touched).select("article_id", "revision", "headline", "text", "bucket")
-    old = _touched(spark, summaries_path, touched)
-    changed = current if old is None else current.join(old.select("article_id", "revision"), ["article_id", "revision"], "left_anti")
+    table = VersionedTable(spark, path)
+    latest = batch.groupBy("article_id").agg(F.max_by(F.struct("revision", "headline", "text"), "revision").alias("row")).select("article_id", "row.*")
+    known = table.read(SUMMARY_SCHEMA).select(F.col("article_id").alias("id"), F.col("revision").alias("known"))
+    changed = latest.join(known, (F.col("article_id") == F.col("id")) & (F.col("revision") <= F.col("known")), "left_anti")
     changed = plan.by_document(changed, ["article_id"])
-    fresh = plan.summarize_and_score(changed, ["article_id"], carry=("revision", "bucket"))
-    rows = changed.select("article_id", "revision", "bucket", F.col("headline").alias("_h")).join(
-        fresh.drop("revision", "bucket"), "article_id", "left"
-    )
-    fresh_rows = rows.select(
-        "article_id", "revision", "summary", F.col("_h").alias("headline"), "recall", "bucket"
-    )
-    if old is not None:
-        kept = old.join(changed.select("article_id"), "article_id", "left_anti").select(*SUMMARY_COLUMNS, "bucket")
-        fresh_rows = kept.unionByName(fresh_rows)
-    _replace_buckets(spark, fresh_rows, summaries_path, staging_root)
+    scored = plan.summarize_and_score(changed, ["article_id"], **settings).select("article_id", "summary", "recall")
+    rows = changed.drop("text").join(scored, "article_id", "left")
+    table.append(rows.select("article_id", "revision", "summary", "headline", "recall"))
+
+
+def _latest_summaries(spark: SparkSession, path: str) -> DataFrame:
+    rows = VersionedTable(spark, path).read(SUMMARY_SCHEMA)
+    latest = rows.groupBy("article_id").agg(F.max_by(F.struct("revision", "summary", "headline", "recall"), "revision").alias("row"))
+    return latest.select("article_id", "row.*")
+
+
+def compact_summaries(spark: SparkSession, path: str) -> None:
+    """Rewrite the summaries table as one folder with one row per article."""
+    VersionedTable(spark, path).replace(_latest_summaries(spark, path))
 
 
 def read_summaries(spark: SparkSession, path: str) -> DataFrame:
     """Summaries of current articles that have one."""
-    return spark.read.parquet(path).where(F.col("summary").isNotNull()).select(*SUMMARY_COLUMNS)
+    return _latest_summaries(spark, path).where(F.col("summary").isNotNull())
 
 
 def publish_daily(spark: SparkSession, scored: DataFrame, path: str) -> DataFrame:
