@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from keyline.llm.common import written
 from keyline.llm.word_tokens import encoder, read_model
 
-GROUPS = 64
+GROUPS = 1024
 RANK_BITS = 44
 
 
@@ -107,8 +107,8 @@ def cut_pieces(docs: DataFrame, model: str, capacity: int, end_id: int) -> DataF
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py()) + end
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
+                ids += end
                 for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
                     part = ids[4 * start : 4 * (start + capacity)]
                     length = len(part) // 4

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.llm.common import shuffle_partitions, written
@@ -72,30 +72,31 @@ def decompress(n: int, states: np.ndarray, words: np.ndarray, frequency: np.ndar
 
 
 def _id_blocks(docs: DataFrame, model: str, end_id: int) -> DataFrame:
-    schema = "part int, block int, doc_ids array<bigint>, lengths array<bigint>, ids binary"
+    """Blocks of whole documents in order: their part, where they start in it, and their ids."""
+    names = ["part", "start", "doc_ids", "lengths", "ids"]
+    kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(model), np.array([end_id], "<u4").tobytes()
-        part, block, doc_ids, texts, size = TaskContext.get().partitionId(), 0, [], [], 0
+        part, start, doc_ids, texts, size = TaskContext.get().partitionId(), 0, [], [], 0
 
         def row() -> pa.RecordBatch:
-            columns = [[part], [block], [doc_ids], [[len(t) // 4 for t in texts]], [b"".join(texts)]]
-            kinds = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["part", "block", "doc_ids", "lengths", "ids"])
+            columns = [[part], [start], [doc_ids], [[len(t) // 4 for t in texts]], [b"".join(texts)]]
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
                 doc_ids.append(doc_id)
-                texts.append(encode(text.as_py()) + end)
+                texts.append(ids + end)
                 size += len(texts[-1])
                 if size >= 4 * BLOCK_IDS:
                     yield row()
-                    block, doc_ids, texts, size = block + 1, [], [], 0
+                    start, doc_ids, texts, size = start + size // 4, [], [], 0
         if doc_ids:
             yield row()
 
     ordered = docs.select("doc_id", "text").repartitionByRange(shuffle_partitions(docs.sparkSession), "doc_id").sortWithinPartitions("doc_id", "text")
-    return ordered.mapInArrow(blocks, schema)
+    return ordered.mapInArrow(blocks, "part int, start bigint, doc_ids array<bigint>, lengths array<bigint>, ids binary")
 
 
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,11 +125,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     spark = docs.sparkSession
     spark.createDataFrame(list(zip(ids.tolist(), frequency.tolist())), "id bigint, frequency bigint").coalesce(1).write.parquet(f"{path}/frequencies")
 
-    sizes = blocks.select("part", "block", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n).alias("n"))
-    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
-    parts = sizes.groupBy("part").agg(F.sum("n").alias("n")).select("part", F.coalesce(F.sum("n").over(earlier(Window.orderBy("part"))), F.lit(0)).alias("part_start"))
-    starts = sizes.select("part", "block", F.coalesce(F.sum("n").over(earlier(Window.partitionBy("part").orderBy("block"))), F.lit(0)).alias("start"))
-    starts = starts.join(parts, "part").select("part", "block", (F.col("part_start") + F.col("start")).alias("start"))
+    # A row for each part, so at most as many as the session's shuffle partitions.
+    ends = blocks.groupBy("part").agg(F.max(F.col("start") + F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n)).alias("n")).orderBy("part").collect()
+    part_starts = dict(zip((r["part"] for r in ends), np.cumsum([0, *(r["n"] for r in ends)]).tolist()))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,11 +137,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
                 states, words = compress(np.searchsorted(ids, np.frombuffer(raw, "<u4")), frequency)
                 coded.append((states.astype("<u8").tobytes(), words.tobytes(), zlib.crc32(raw)))
             states, words, sums = zip(*coded) if coded else ([], [], [])
-            kept = [batch.column(c) for c in ("start", "doc_ids", "lengths")]
+            starts = [part_starts[part] + start for part, start in zip(batch.column("part").to_pylist(), batch.column("start").to_pylist())]
+            kept = [pa.array(starts, pa.int64()), batch.column("doc_ids"), batch.column("lengths")]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(states, pa.binary()), pa.array(words, pa.binary()), pa.array(sums, pa.int64())], ["start", "doc_ids", "lengths", "states", "words", "crc32"])
 
     schema = "start bigint, doc_ids array<bigint>, lengths array<bigint>, states binary, words binary, crc32 bigint"
-    blocks.join(starts, ["part", "block"]).select("start", "doc_ids", "lengths", "ids").mapInArrow(pack, schema).write.parquet(f"{path}/blocks")
+    blocks.mapInArrow(pack, schema).write.parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from xxhash import xxh3_128_digest
 
-MAX_KNOWN_WORDS = 1_000_000
+TEXT_BYTES = 4 << 20  # encoded at a time
+BATCH_WORDS = 10_000  # given to the tokenizer at a time, as its results are large
+MAX_KNOWN_WORDS = 1_000_000  # about 40 MB
 
 
 def read_model(path: str | None = None) -> str:
@@ -20,33 +27,68 @@ def read_model(path: str | None = None) -> str:
         return file.read()
 
 
+def slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """``texts`` in parts of at most ``size`` bytes; a longer text is a part of its own."""
+    ends, start = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64), 0
+    while start < len(texts):
+        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size, "right")))
+        yield texts.slice(start, stop - start)
+        start = stop
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins text across a blank.
 
-    A word's ids are then the same wherever it stands, so those of known words
-    are looked up. The table is emptied when full, which changes no result.
+    A word's ids are then the same wherever it stands, so each different word is encoded
+    once. Known words are kept as sorted 128-bit hashes that point into one array of ids,
+    since Python objects for them would fill the memory. The words met first, which
+    include the frequent ones, stay known.
     """
 
     def __init__(self, model: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(model)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
-
-    def __call__(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers; none for a null text."""
-        words = (text or "").replace("\n", " ").split(" ")
-        known = self._known
-        try:
-            return b"".join([known[word] for word in words])
-        except KeyError:
-            new = [word for word in dict.fromkeys(words) if word not in known]
-        if len(known) + len(new) > MAX_KNOWN_WORDS:
-            known.clear()
-            new = list(dict.fromkeys(words))
-        for word in new:
-            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-            known[word] = np.array(ids, "<u4").tobytes()
-        return b"".join([known[word] for word in words])
+        self._ids = np.empty(0, np.uint32)
+        # Both halves of a word's hash, its first place in the ids and their number.
+        self._known = [np.empty(0, kind) for kind in (np.uint64, np.uint64, np.int32, np.int32)]
+
+    def _find(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, where each word starts in it, and how many ids each has."""
+        high, low = np.frombuffer(b"".join(map(xxh3_128_digest, words)), np.uint64).reshape(-1, 2).T.copy()
+        starts, sizes = np.zeros((2, len(words)), np.int32)
+        new = np.ones(len(words), bool)
+        if len(self._known[0]):
+            at = np.minimum(np.searchsorted(self._known[0], high), len(self._known[0]) - 1)
+            new = (self._known[0][at] != high) | (self._known[1][at] != low)
+            starts, sizes = self._known[2][at], self._known[3][at]
+        new = np.flatnonzero(new)
+        batches = (new[i : i + BATCH_WORDS] for i in range(0, len(new), BATCH_WORDS))
+        encoded = [x.ids for batch in batches for x in self._tokenizer.encode_batch_fast([words[i] for i in batch], add_special_tokens=False)]
+        sizes[new] = np.fromiter(map(len, encoded), np.int32, len(new))
+        starts[new] = len(self._ids) + np.cumsum(sizes[new]) - sizes[new]
+        ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(encoded), np.uint32)])
+        if len(new) and len(self._known[0]) < MAX_KNOWN_WORDS:
+            grown = [np.concatenate([old, values[new]]) for old, values in zip(self._known, (high, low, starts, sizes))]
+            order = np.argsort(grown[0])
+            self._known, self._ids = [values[order] for values in grown], ids
+        return ids, starts, sizes
+
+    def __call__(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; none for a null text."""
+        for part in slices(texts, TEXT_BYTES):
+            lists = pc.split_pattern(pc.replace_substring(pc.fill_null(part, ""), "\n", " "), " ")
+            words = lists.flatten().dictionary_encode()
+            ids, starts, sizes = self._find(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+            at = words.indices.to_numpy()
+            lengths = sizes[at]
+            ends = np.cumsum(lengths)
+            # The place of each id: its word's start, and one more for each id of the word before it.
+            places = np.repeat((starts[at] - ends + lengths).astype(np.int32), lengths)
+            places += np.arange(len(places), dtype=np.int32)
+            every = ids[places].astype("<u4", copy=False).tobytes()
+            bounds = 4 * np.r_[0, ends][np.cumsum(np.r_[0, pc.list_value_length(lists).to_numpy()])]
+            yield from (every[a:b] for a, b in zip(bounds[:-1], bounds[1:]))
 
 
 @lru_cache(maxsize=1)

@@ -32,7 +32,7 @@ def search(turns):
                     if (last, role) in STEPS:
                         cost, rest = best(i + 1, role, 0)
                         ways.append((cost + price + 5 * (fault == "truncated"), letter + rest))
-        return min(ways)
+        return min(ways, default=(10**9, ""))
 
     return best(0, "", 0)
 
