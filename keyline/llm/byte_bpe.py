@@ -21,10 +21,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyline.llm.word_tokens import TEXT_BYTES, KnownWords, slices
+
 #: How the vocabulary's texts are split into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_KNOWN_WORDS = 1_000_000
-DECODED_IDS = 1 << 20
+DECODED_IDS = 1 << 18  # decoded at a time
+OUTPUT_BYTES = 8 << 20  # texts whose ids are given back in one batch
 
 # A pair that occurs several times in a word is contracted everywhere at once: a merged token only
 # takes part in pairs of higher rank. In a run such as "aaaa" every other pair counts, from the left.
@@ -77,8 +79,8 @@ class ByteBpe:
         merges = [(tokens[t[:i]], tokens[t[i:]], rank) for t, rank in tokens.items() for i in range(1, len(t)) if t[:i] in tokens and t[i:] in tokens]
         self._byte_ids = np.array([tokens[bytes([b])] for b in range(256)], np.int32)
         self._split = regex.compile(SPLIT_PATTERN)
-        self._known: dict[str, np.ndarray] = {}
-        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "600MB"})
+        self._known = KnownWords(self._merge)
+        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         self._create("merges", pa.table(dict(zip("ab", map(list, list(zip(*merges))[:2]))) | {"merged": [m[2] for m in merges]}))
         self._create("vocabulary", pa.table({"id": list(tokens.values()), "hex": [t.hex() for t in tokens]}))
 
@@ -87,7 +89,8 @@ class ByteBpe:
         self._db.execute(f"CREATE OR REPLACE TABLE {name} AS FROM given")
         self._db.unregister("given")
 
-    def _merge(self, words: list[str]) -> None:
+    def _merge(self, words: list[str]) -> list[np.ndarray]:
+        """The ids of each word, which is not empty."""
         raw = [word.encode() for word in words]
         sizes = np.array([len(r) for r in raw], np.int64)
         word = np.repeat(np.arange(len(raw), dtype=np.int32), sizes)
@@ -96,20 +99,15 @@ class ByteBpe:
         self._create("characters", pa.table({"word": word, "pos": pos.astype(np.int32), "id": ids}))
         merged = self._db.sql(ENCODE).to_arrow_table().combine_chunks()
         lists = merged.column("ids").combine_chunks()
-        values, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())
-        for at, part in zip(merged.column("word").to_pylist(), np.split(values, ends[:-1])):
-            self._known[words[at]] = part.astype("<i4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
-        split = [self._split.findall(text) for text in texts]
-        new = {word for words in split for word in words if word not in self._known}
-        if len(self._known) + len(new) > MAX_KNOWN_WORDS:
-            self._known.clear()
-            new = {word for words in split for word in words}
-        if new:
-            self._merge(list(new))
-        return [np.frombuffer(b"".join([self._known[word] for word in words]), "<i4") for words in split]
+        parts = np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1])
+        return [parts[i] for i in np.argsort(merged.column("word").to_numpy())]
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text; none for a null text."""
+        for part in slices(texts, TEXT_BYTES):
+            split = [self._split.findall(text or "") for text in part.to_numpy(zero_copy_only=False)]
+            words = pa.array([word for words in split for word in words], pa.string())
+            yield from (np.frombuffer(ids, "<i4") for ids in self._known.ids(words, np.array([len(words) for words in split])))
 
     def decode(self, documents: list[np.ndarray]) -> list[bytes]:
         """The bytes of each list of ids."""
@@ -134,13 +132,13 @@ def encode_documents(docs: DataFrame, ranks_path: str | None = None) -> DataFram
     ranks = read_ranks(ranks_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, whole.num_rows, 2000):
-                batch = whole.slice(start, 2000)
-                ids = _coder(ranks).encode([text or "" for text in batch.column(1).to_pylist()])
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                lists = pa.ListArray.from_arrays(ends, np.concatenate(ids).astype(np.int32))
-                yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["doc_id", "ids"])
+        for batch in batches:
+            start = 0
+            for part in slices(batch.column(1), OUTPUT_BYTES):
+                ids = list(_coder(ranks).encode(part))
+                lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate(ids))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(ids)), lists], ["doc_id", "ids"])
+                start += len(ids)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, "doc_id bigint, ids array<int>")
 

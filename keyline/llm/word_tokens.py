@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from xxhash import xxh3_128_digest
 
 TEXT_BYTES = 4 << 20  # encoded at a time
-BATCH_WORDS = 10_000  # given to the tokenizer at a time, as its results are large
+BATCH_WORDS = 10_000  # encoded at a time, as the work on them takes memory
 MAX_KNOWN_WORDS = 1_000_000  # about 40 MB
 
 
@@ -36,19 +36,16 @@ def slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
         start = stop
 
 
-class WordEncoder:
-    """Encodes texts with a tokenizer that never joins text across a blank.
+class KnownWords:
+    """The ids of words, each looked up once and then remembered.
 
-    A word's ids are then the same wherever it stands, so each different word is encoded
-    once. Known words are kept as sorted 128-bit hashes that point into one array of ids,
-    since Python objects for them would fill the memory. The words met first, which
-    include the frequent ones, stay known.
+    Known words are kept as sorted 128-bit hashes that point into one array of ids, since
+    Python objects for them would fill the memory. The words met first, which include the
+    frequent ones, stay known.
     """
 
-    def __init__(self, model: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(model)
-        self._tokenizer.encode_special_tokens = True
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]]):
+        self._encode = encode
         self._ids = np.empty(0, np.uint32)
         # Both halves of a word's hash, its first place in the ids and their number.
         self._known = [np.empty(0, kind) for kind in (np.uint64, np.uint64, np.int32, np.int32)]
@@ -64,7 +61,7 @@ class WordEncoder:
             starts, sizes = self._known[2][at], self._known[3][at]
         new = np.flatnonzero(new)
         batches = (new[i : i + BATCH_WORDS] for i in range(0, len(new), BATCH_WORDS))
-        encoded = [x.ids for batch in batches for x in self._tokenizer.encode_batch_fast([words[i] for i in batch], add_special_tokens=False)]
+        encoded = [ids for batch in batches for ids in self._encode([words[i] for i in batch])]
         sizes[new] = np.fromiter(map(len, encoded), np.int32, len(new))
         starts[new] = len(self._ids) + np.cumsum(sizes[new]) - sizes[new]
         ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(encoded), np.uint32)])
@@ -74,21 +71,33 @@ class WordEncoder:
             self._known, self._ids = [values[order] for values in grown], ids
         return ids, starts, sizes
 
+    def ids(self, words: pa.Array, counts: np.ndarray) -> Iterator[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers, given all texts' ``words`` and how many each has."""
+        coded = words.dictionary_encode()
+        ids, starts, sizes = self._find(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        at = coded.indices.to_numpy()
+        lengths = sizes[at]
+        ends = np.cumsum(lengths, dtype=np.int64)
+        # The place of each id: its word's start, and one more for each id of the word before it.
+        every = ids[np.repeat(starts[at] - ends + lengths, lengths) + np.arange(lengths.sum())].astype("<u4").tobytes()
+        bounds = 4 * np.r_[0, ends][np.cumsum(np.r_[0, counts])]
+        return (every[a:b] for a, b in zip(bounds[:-1], bounds[1:]))
+
+
+class WordEncoder:
+    """Encodes texts with a tokenizer that never joins text across a blank, so a word's ids are the same everywhere."""
+
+    def __init__(self, model: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(model)
+        tokenizer.encode_special_tokens = True
+        self._known = KnownWords(lambda words: [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+
     def __call__(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for a null text."""
         for part in slices(texts, TEXT_BYTES):
-            lists = pc.split_pattern(pc.replace_substring(pc.fill_null(part, ""), "\n", " "), " ")
-            words = lists.flatten().dictionary_encode()
-            ids, starts, sizes = self._find(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-            at = words.indices.to_numpy()
-            lengths = sizes[at]
-            ends = np.cumsum(lengths)
-            # The place of each id: its word's start, and one more for each id of the word before it.
-            places = np.repeat((starts[at] - ends + lengths).astype(np.int32), lengths)
-            places += np.arange(len(places), dtype=np.int32)
-            every = ids[places].astype("<u4", copy=False).tobytes()
-            bounds = 4 * np.r_[0, ends][np.cumsum(np.r_[0, pc.list_value_length(lists).to_numpy()])]
-            yield from (every[a:b] for a, b in zip(bounds[:-1], bounds[1:]))
+            words = pc.split_pattern(pc.replace_substring(pc.fill_null(part, ""), "\n", " "), " ")
+            yield from self._known.ids(words.flatten(), pc.list_value_length(words).to_numpy())
 
 
 @lru_cache(maxsize=1)
