@@ -73,8 +73,8 @@ def held_out() -> F.Column:
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame) -> quality_classifier.QualityModel:
-    labelled = labels.filter(~held_out()).select("doc_id", "quality")
-    return quality_classifier.fit(docs.select("doc_id", "text").join(labelled, "doc_id"))
+    sample, counts = quality_classifier.sample_labelled(docs, labels.filter(~held_out()))
+    return quality_classifier.fit(sample, counts=counts)
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
