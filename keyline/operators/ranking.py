@@ -16,6 +16,7 @@ exactly alpha, and its rank mass is not redistributed. The cap of the cosine at
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,7 +109,8 @@ def textrank_until_converged(
     ``max_updates``. Updates run in blocks of ``block``; after each block the
     state is checkpointed to the session's checkpoint folder, which cuts the
     lineage and survives lost executors, and one small action asks whether
-    any document is still moving. The number of Spark jobs depends on the
+    any document is still moving. Documents that have stopped leave the working
+    set there and are not sorted again. The number of Spark jobs depends on the
     slowest document's convergence (the update contracts by 1 - alpha), not
     on the number of documents. Returns keys, sent_pos, n_nodes, score and
     updates.
@@ -127,8 +129,8 @@ def textrank_until_converged(
         F.lit(0).alias("updates"),
     )
     by_document = Window.partitionBy(*keys)
-    done_updates = 0
-    while done_updates < max_updates:
+    done_updates, finished = 0, []
+    while True:
         for _ in range(min(block, max_updates - done_updates)):
             summed = _graph_sum(state, keys, "_y", "_s")
             fresh = F.lit(reset_prob) + F.lit(1.0 - reset_prob) * F.col("_s")
@@ -143,6 +145,10 @@ def textrank_until_converged(
             )
             done_updates += 1
         state = state.checkpoint(eager=True)
-        if state.where(~F.col("done")).limit(1).count() == 0:
+        last = done_updates >= max_updates or state.where(~F.col("done")).limit(1).count() == 0
+        finished.append(state.where("first" if last else "first AND done"))
+        if last:
             break
-    return state.where("first").select(*keys, "sent_pos", "n_nodes", "score", F.col("updates").cast("int").alias("updates"))
+        state = state.where(~F.col("done"))
+    scores = reduce(DataFrame.unionByName, finished)
+    return scores.select(*keys, "sent_pos", "n_nodes", "score", F.col("updates").cast("int").alias("updates"))

@@ -22,6 +22,7 @@ from keyline.functions.sql import (
 )
 from keyline.operators import evaluation, ranking, sentences, similarity, weighting
 from keyline.plans import summarize as plan
+from keyline.session import written
 from keyline.sources.feed import current_articles, read_feed
 
 KEY = ("article_id",)
@@ -331,8 +332,11 @@ def _summary_headline_cosine_sql() -> str:
 
 
 def summary_headline_cosine(spark: SparkSession, folder: str) -> DataFrame:
-    """Two-text TF-IDF cosine of each summary against its headline."""
-    scored = summaries_with_recall(spark, folder)
+    """Two-text TF-IDF cosine of each summary against its headline.
+
+    The summaries are written first, as the comparison reads them twice.
+    """
+    scored = written(summaries_with_recall(spark, folder).select("article_id", "summary", "headline"), "summaries")
     return evaluation.text_pair_similarity(scored, KEY, "summary", "headline")
 
 
@@ -473,8 +477,10 @@ def reset_prob_sweep(spark: SparkSession, folder: str, reset_probs=RESET_PROBS,
         "reset_prob", "article_id", "chosen",
         evaluation.unigram_recall(plan.summary_text(), "headline").alias("recall"),
     )
-    base = scored.where(F.col("reset_prob") == default).select("article_id", F.col("chosen").alias("_base"))
-    compared = scored.join(base, "article_id", "left")
+    # An article's results, one for each setting, are compared in place.
+    settled = scored.groupBy("article_id").agg(F.collect_list(F.struct("reset_prob", "chosen", "recall")).alias("_all"))
+    base = F.get(F.filter("_all", lambda s: s["reset_prob"] == default), 0)["chosen"]
+    compared = settled.select(base.alias("_base"), F.explode("_all").alias("_s")).select("_base", "_s.*")
     return compared.groupBy("reset_prob").agg(
         F.count("*").alias("articles"),
         F.count("recall").alias("scored"),
@@ -743,7 +749,7 @@ SUMMARY_HEADLINE_COSINE_SQL = _summary_headline_cosine_sql()
 
 
 def approx_high_similarity_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Highly similar sentence pairs per article, found by LSH and scored exactly."""
+    """All sentence pairs of an article with a similarity of 0.8 or more."""
     return similarity.high_similarity_pairs(_unit(spark, folder), KEY)
 
 
@@ -783,12 +789,12 @@ FROM scored GROUP BY article_id"""
 
 def revision_summary_changes(spark: SparkSession, folder: str) -> DataFrame:
     """First and last revision of every revised article, each summarized on its own."""
-    from pyspark.sql import Window
-
-    feed = plan.by_document(read_feed(spark, folder), ["article_id"]).dropDuplicates(["article_id", "revision"])
-    by_article = Window.partitionBy("article_id")
-    revs = feed.select("*", F.min("revision").over(by_article).alias("_first"), F.max("revision").over(by_article).alias("_last"))
-    ends = revs.where((F.col("_first") < F.col("_last")) & F.col("revision").isin(F.col("_first"), F.col("_last")))
+    # Redeliveries and the revisions between collapse in each task before the shuffle.
+    row = F.struct("revision", "headline", "text")
+    revised = read_feed(spark, folder).groupBy("article_id").agg(
+        F.min("revision").alias("_first"), F.max("revision").alias("_last"), F.array(F.min_by(row, "revision"), F.max_by(row, "revision")).alias("_ends")
+    ).where("_first < _last")
+    ends = revised.select("article_id", "_first", "_last", F.explode("_ends").alias("_row")).select("article_id", "_first", "_last", "_row.*")
     keys = ["article_id", "revision"]
     scored = plan.summarize_and_score(ends, keys)
     rows = ends.select(*keys, "_first", "_last").join(scored.select(*keys, "summary", "recall"), keys, "left")
