@@ -20,6 +20,8 @@ from keyline.llm.common import BLANKS, text_or_empty, written
 BLOCK_BITS = 32768
 BITS_PER_ROW = 32
 HASHES = 3
+MAX_LARGE_GROUPS = 10_000
+MIN_LARGE_GROUP = 1_000
 
 
 def digest() -> Column:
@@ -88,9 +90,13 @@ def mark_copies(docs: DataFrame, max_filter_mb: int = 256) -> DataFrame:
         .groupBy("text_sha256")
         .agg(F.count("*").alias("group_size"), F.max_by(F.struct("doc_id", "row"), order).alias("keep"))
     )
+    # A group with over a 10,000th of all rows has its copies in many tasks. There are fewer than 10,000 such groups.
+    large = max(rows.count() // MAX_LARGE_GROUPS, MIN_LARGE_GROUP)
+    marked = tested.filter("__suspect").join(F.broadcast(groups.filter(F.col("group_size") > large)), "text_sha256", "left")
+    small = marked.filter("group_size IS NULL").drop("group_size", "keep").join(groups.filter(F.col("group_size") <= large), "text_sha256")
     copies = (
-        tested.filter("__suspect")
-        .join(groups, "text_sha256")
+        marked.filter("group_size IS NOT NULL")
+        .unionByName(small)
         .select("doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256")
     )
     unique = tested.filter("NOT __suspect").select(

@@ -258,12 +258,12 @@ def _widened(text: bytes, begin: int, end: int) -> tuple[int, int]:
     return begin, end
 
 
-def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, whole_characters: bool = False, name: str = "repeats") -> DataFrame:
     """Find the bytes of each document covered by a 50-byte string of a smaller ``doc_id``.
 
-    Returns ``docs`` plus the struct ``repeats``: ``kept`` (the other bytes),
-    ``n_bytes``, ``n_removed`` and ``n_spans`` (runs removed). All is judged on the
-    input. With ``whole_characters``, a character that is repeated in part is removed
+    Returns ``docs`` plus the struct ``name``: ``kept`` (the other bytes),
+    ``n_bytes``, ``n_removed`` and ``n_spans`` (runs removed). It replaces a column of
+    that name. All is judged on the input. With ``whole_characters``, a character that is repeated in part is removed
     as a whole, so ``kept`` is text again. A null text counts as empty, a null ``doc_id`` as the largest; rows of equal
     ``doc_id`` do not affect each other. An empty table gives an empty result.
     """
@@ -291,4 +291,5 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
         return pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
     joined = docs.withColumns(keys).join(of_doc, ["__doc", "__digest"], "left")
-    return joined.withColumn("repeats", cut(text.cast("binary"), F.col("__spans.begin"), F.col("__spans.end"))).select(*[F.col(f"`{c}`") for c in docs.columns if c != "repeats"], "repeats")
+    found = cut(text.cast("binary"), F.col("__spans.begin"), F.col("__spans.end")).alias(name)
+    return joined.select(*[F.col(f"`{c}`") for c in docs.columns if c != name], found)

@@ -66,6 +66,18 @@ def test_rules_count_words_lines_and_repeats(docs, texts):
         assert not (row["base_failed"] and row["kept"])
 
 
+def test_a_bad_host_loses_its_good_documents_too(spark):
+    rng = random.Random(9)
+    good = lambda: " ".join(f"{rng.getrandbits(30):x}" for _ in range(40))  # made-up words
+    rows = [(i, good() if i % 10 or i >= 900 else "short", f"host{i % 9}") for i in range(900)]
+    rows += [(900 + i, "too short" if i % 10 else good(), "bad") for i in range(200)] + [(2000, "short", "tiny"), (2001, good(), "tiny")]
+    judged = {r["doc_id"]: r for r in quality_rules.apply_rules(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    for doc_id, text, host in rows:
+        assert judged[doc_id]["kept"] == (len(text.split()) >= 20 and host != "bad")
+    rates = {host: judged[doc_id]["host_rate"] for doc_id, _, host in rows}
+    assert rates["bad"] > 0.8 and 0.05 < rates["host1"] < 0.2 and rates["host1"] < rates["tiny"] < 0.5
+
+
 def jump(key, shards):
     shard, target = -1, 0
     while target < shards:
@@ -145,7 +157,9 @@ def test_token_files_give_back_all_ids(spark, docs, token_ids, tmp_path):
         start += len(ids)
 
 
-def test_exact_copies_keep_the_longest_original(docs, texts):
+@pytest.mark.parametrize("large", [exact_dedup.MIN_LARGE_GROUP, 2])
+def test_exact_copies_keep_the_longest_original(docs, texts, monkeypatch, large):
+    monkeypatch.setattr(exact_dedup, "MIN_LARGE_GROUP", large)
     groups = defaultdict(list)
     for doc_id, text in texts.items():
         groups[BLANKS.sub("", text)].append((-len(text), doc_id))
