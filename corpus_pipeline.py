@@ -43,9 +43,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     A cut inside a character drops the rest of that character.
     """
-    cut = repeated_passages.remove_repeats(docs, whole_characters=True)
-    text = F.when(F.col("repeats.n_removed") == 0, F.col("text")).otherwise(F.col("repeats.kept").cast("string"))
-    changed = cut.filter("repeats.n_removed = 0 OR length(repeats.kept) > 0").withColumn("text", text)
+    cut = repeated_passages.remove_repeats(docs, whole_characters=True, name="__repeats")
+    text = F.when(F.col("__repeats.n_removed") == 0, F.col("text")).otherwise(F.col("__repeats.kept").cast("string"))
+    changed = cut.filter("__repeats.n_removed = 0 OR length(__repeats.kept) > 0").withColumn("text", text)
     return changed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
