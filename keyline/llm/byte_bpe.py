@@ -26,7 +26,7 @@ from keyline.llm.word_tokens import TEXT_BYTES, KnownWords, slices
 #: How the vocabulary's texts are split into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DECODED_IDS = 1 << 18  # decoded at a time
-OUTPUT_BYTES = 8 << 20  # texts whose ids are given back in one batch
+OUTPUT_BYTES = 4 << 20  # texts whose ids are given back in one batch
 
 # A pair that occurs several times in a word is contracted everywhere at once: a merged token only
 # takes part in pairs of higher rank. In a run such as "aaaa" every other pair counts, from the left.
@@ -80,7 +80,7 @@ class ByteBpe:
         self._byte_ids = np.array([tokens[bytes([b])] for b in range(256)], np.int32)
         self._split = regex.compile(SPLIT_PATTERN)
         self._known = KnownWords(self._merge)
-        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
+        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "100MB"})
         self._create("merges", pa.table(dict(zip("ab", map(list, list(zip(*merges))[:2]))) | {"merged": [m[2] for m in merges]}))
         self._create("vocabulary", pa.table({"id": list(tokens.values()), "hex": [t.hex() for t in tokens]}))
 
@@ -105,9 +105,9 @@ class ByteBpe:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; none for a null text."""
         for part in slices(texts, TEXT_BYTES):
-            split = [self._split.findall(text or "") for text in part.to_numpy(zero_copy_only=False)]
-            words = pa.array([word for words in split for word in words], pa.string())
-            yield from (np.frombuffer(ids, "<i4") for ids in self._known.ids(words, np.array([len(words) for words in split])))
+            # Arrow strings take a fraction of the memory of Python's.
+            split = [pa.array(self._split.findall(text.as_py() or ""), pa.string()) for text in part]
+            yield from (np.frombuffer(ids, "<i4") for ids in self._known.ids(pa.concat_arrays(split), np.array([len(words) for words in split])))
 
     def decode(self, documents: list[np.ndarray]) -> list[bytes]:
         """The bytes of each list of ids."""

@@ -26,6 +26,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hand_over_in_small_batches(spark: SparkSession) -> None:
+    """Let this session give texts to Python workers 4 MB at a time instead of 64.
+
+    A worker holds what it makes of a batch several times over, and keeps the memory.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.llm import byte_bpe, exact_dedup, filter_audit, line_dedup, mixing, packing, quality_classifier, quality_rules, repeated_passages, sharding, simhash, token_files
+from keyline.llm.common import hand_over_in_small_batches
 from keyline.session import scratch_dir
 from keyline.sources.feed import read_table
 
@@ -30,6 +31,7 @@ def assign_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-level BPE ids of each document and the text they decode to."""
+    hand_over_in_small_batches(spark)
     coded = byte_bpe.decode_documents(byte_bpe.encode_documents(read_table(spark, folder, "documents")))
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
