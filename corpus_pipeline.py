@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.llm import corpus_jobs, exact_dedup, packing, quality_classifier, repeated_passages, simhash
-from keyline.llm.common import written
+from keyline.llm.common import hand_over_in_small_batches, written
 from keyline.sources.feed import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the quality score accepts. It is learned from the folder's labels."""
+    hand_over_in_small_batches(spark)
     model = corpus_jobs.train_quality_model(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
     scored = quality_classifier.with_score(docs, model, "__score")
     return scored.filter(F.col("__score") >= corpus_jobs.MIN_QUALITY).drop("__score")
@@ -31,6 +32,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
     One row of a group stays, also if ids are missing or repeated; a null ``doc_id`` counts as the largest.
     """
+    hand_over_in_small_batches(spark)
     rows = written(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
     groups = simhash.near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text")).select(F.col("doc_id").alias("__row"), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))
@@ -43,6 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     A cut inside a character drops the rest of that character.
     """
+    hand_over_in_small_batches(spark)
     cut = repeated_passages.remove_repeats(docs, whole_characters=True, name="__repeats")
     text = F.when(F.col("__repeats.n_removed") == 0, F.col("text")).otherwise(F.col("__repeats.kept").cast("string"))
     changed = cut.filter("__repeats.n_removed = 0 OR length(__repeats.kept) > 0").withColumn("text", text)
@@ -51,6 +54,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of all documents, placed in training sequences."""
+    hand_over_in_small_batches(spark)
     return packing.pack_documents(docs)
 
 
