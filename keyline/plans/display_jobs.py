@@ -17,15 +17,16 @@ from keyline.sources.feed import current_articles, read_feed
 KEY = ("article_id",)
 
 
-def ranked_articles(articles: DataFrame, reset_prob: float = ranking.DEFAULT_RESET_PROB, iterations: int = ranking.DEFAULT_ITERATIONS) -> DataFrame:
-    """``article_id, headline, sentences`` and ``ranked``, the places of the nodes from best to worst."""
-    documents = plan.document_sentences(articles, KEY, carry=("headline",))
+def ranked_articles(articles: DataFrame, reset_prob: float = ranking.DEFAULT_RESET_PROB, iterations: int = ranking.DEFAULT_ITERATIONS,
+                    carry: Sequence[str] = ()) -> DataFrame:
+    """``article_id, headline, [carry], sentences`` and ``ranked``, the places of the nodes from best to worst."""
+    documents = plan.document_sentences(articles, KEY, carry=("headline", *carry))
     scores = plan.sentence_scores(plan.explode_sentences(documents, KEY), KEY, reset_prob, iterations)
     placed = ranking.rank_sentences(scores, KEY).groupBy(*KEY).agg(F.array_sort(F.collect_list(F.struct("position", "sent_pos"))).alias("r"))
     return documents.join(placed.select(*KEY, F.col("r.sent_pos").alias("ranked")), list(KEY))
 
 
-def _joined(places: Column, sep: str) -> Column:
+def joined_sentences(places: Column, sep: str) -> Column:
     """The sentences at ``places``, in document order."""
     return F.array_join(F.transform(F.array_sort(places), lambda p: F.get("sentences", p)), sep)
 
@@ -44,7 +45,7 @@ def summaries_within(ranked: DataFrame, budget: int = 280, sep: str = plan.DEFAU
 
     nothing = F.struct(F.lit(0).alias("chars"), F.array().cast("array<int>").alias("taken"))
     fitted = ranked.select(*KEY, "headline", "sentences", F.aggregate("ranked", nothing, take).alias("s")).select(*KEY, "headline", "sentences", "s.*")
-    summary = F.when(F.size("taken") > 0, _joined(F.col("taken"), sep))
+    summary = F.when(F.size("taken") > 0, joined_sentences(F.col("taken"), sep))
     written = fitted.select(*KEY, summary.alias("summary"), F.size("taken").alias("sentences"), "chars", "headline")
     return written.select("*", F.when(F.col("summary").isNotNull(), unigram_recall("summary", "headline")).alias("recall"))
 
@@ -61,7 +62,7 @@ def ratio_curve(ranked: DataFrame, ratios: Sequence[float] = (0.1, 0.2, 0.3, 0.4
     """
     ratio = F.explode(F.array(*[F.lit(float(r)) for r in ratios])).alias("ratio")
     size = F.least(summary_size(F.size("ranked"), F.col("ratio")), F.size("ranked"))
-    summaries = ranked.select("ranked", "sentences", "headline", ratio).select("ratio", "headline", _joined(F.slice("ranked", F.lit(1), size), sep).alias("summary"))
+    summaries = ranked.select("ranked", "sentences", "headline", ratio).select("ratio", "headline", joined_sentences(F.slice("ranked", F.lit(1), size), sep).alias("summary"))
     words, wanted = F.array_distinct(word_tokens("summary")), F.array_distinct(word_tokens("headline"))
     recall = unigram_recall("summary", "headline")
     scored = summaries.select("ratio", recall.alias("recall"), F.try_divide(F.size(F.array_intersect(words, wanted)), F.size(words)).alias("precision"), F.char_length("summary").alias("chars"))

@@ -11,7 +11,7 @@ import math
 import os
 from collections.abc import Iterable
 
-TABLES = ("article_feed", "csv_drops", "summary_evals", "sentence_similarity", "documents")
+TABLES = ("article_feed", "csv_drops", "summary_evals", "sentence_similarity", "documents", "trial_feeds")
 
 
 def duckdb_rows(sql: str, folder: str, tables: Iterable[str] = TABLES) -> tuple[list[str], list[tuple]]:

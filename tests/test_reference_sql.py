@@ -4,11 +4,11 @@ import os
 
 import pytest
 
-from keyline.plans import article_jobs, eval_jobs, export_jobs
+from keyline.plans import article_jobs, comparison_jobs, eval_jobs, export_jobs
 from keyline.testing import compare
 
 JOBS = []
-for module in (article_jobs, export_jobs, eval_jobs):
+for module in (article_jobs, comparison_jobs, export_jobs, eval_jobs):
     for name in dir(module):
         if name.endswith("_SQL") and not name.startswith("_") and hasattr(module, name[:-4].lower()):
             JOBS.append((module, name[:-4].lower()))
