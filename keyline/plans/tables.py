@@ -9,10 +9,11 @@ nothing. ``compact_*`` folds the folders into one, at a time of the caller's cho
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyline.plans import summarize as plan
+from keyline.session import written
 from keyline.sources import sinks
 from keyline.sources.feed import FEED_COLUMNS
 from keyline.sources.versions import VersionedTable
@@ -98,6 +99,40 @@ def read_summaries(spark: SparkSession, path: str) -> DataFrame:
     return _latest_summaries(spark, path).where(F.col("summary").isNotNull())
 
 
+HISTORY_SCHEMA = "article_id bigint, valid_from timestamp, revision int, summary string, headline string, recall double"
+
+
+def record_history(spark: SparkSession, batch: DataFrame, path: str, **settings) -> None:
+    """Add the revisions that a batch of later arrivals makes current to the history at ``path``.
+
+    A revision becomes current when it arrives, unless a higher one is there by then.
+    Earlier rows stay as they are, and recording a batch again adds nothing. ``settings``
+    go to ``summarize_and_score``.
+    """
+    table = VersionedTable(spark, path)
+    arrived = batch.groupBy("article_id", "revision").agg(F.any_value(F.struct("ingested_at", "headline", "text")).alias("row")).select("article_id", "revision", "row.*")
+    known = table.read(HISTORY_SCHEMA).groupBy("article_id").agg(F.max("revision").alias("known"))
+    earlier = Window.partitionBy("article_id").orderBy("ingested_at", F.desc("revision")).rowsBetween(Window.unboundedPreceding, -1)
+    raced = arrived.withColumn("before", F.max("revision").over(earlier)).join(known, "article_id", "left")
+    highest = F.greatest("before", "known")
+    current = written(raced.where(highest.isNull() | (F.col("revision") > highest)).drop("before", "known"), "new-revisions")
+    keys = ["article_id", "revision"]
+    scored = plan.summarize_and_score(plan.by_document(current, keys), keys, **settings).drop("headline")
+    rows = current.join(scored, keys, "left")
+    table.append(rows.select("article_id", F.col("ingested_at").alias("valid_from"), "revision", "summary", "headline", "recall"))
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """One row for each period in which an article's summary and headline stayed the same.
+
+    ``valid_to`` is the start of the article's next period, NULL for the last one.
+    """
+    by_article = Window.partitionBy("article_id").orderBy("valid_from")
+    same = F.lag(F.lit(True)).over(by_article) & F.lag("summary").over(by_article).eqNullSafe(F.col("summary")) & F.lag("headline").over(by_article).eqNullSafe(F.col("headline"))
+    starts = VersionedTable(spark, path).read(HISTORY_SCHEMA).withColumn("goes_on", F.coalesce(same, F.lit(False))).where("NOT goes_on")
+    return starts.select("article_id", "valid_from", F.lead("valid_from").over(by_article).alias("valid_to"), "revision", "summary", "headline", "recall")
+
+
 def publish_daily(spark: SparkSession, scored: DataFrame, path: str) -> DataFrame:
     """Write summaries partitioned by ``day``, replacing only the days present."""
     sinks.overwrite_partitions(scored, path, ["day"])

@@ -70,3 +70,23 @@ def test_two_runs_cannot_publish_the_same_version(spark, tmp_path):
     with pytest.raises(Exception, match="exist"):
         table._publish(1, ["other"])
     assert [r.a for r in table.read("a int").collect()] == [1] and os.path.isdir(tmp_path / "table" / "versions")
+
+
+def test_a_history_has_each_text_from_its_arrival_to_the_next(spark, tmp_path):
+    path, hour = str(tmp_path / "history"), lambda h: datetime(2026, 3, 1, h)
+    other = TEXT.replace("harbour", "river")
+
+    def arrivals(*rows):
+        return spark.createDataFrame([(a, r, "f", None, hour(h), "en", "News", None, text) for a, r, h, text in rows], FEED_SCHEMA)
+
+    batches = [
+        # Revision 2 comes before 1; 4 and 3 come together.
+        arrivals((1, 2, 1, TEXT), (1, 1, 2, other), (1, 3, 4, other), (1, 4, 4, TEXT), (2, 1, 3, "One.")),
+        arrivals((1, 5, 6, other), (1, 5, 6, other), (2, 2, 7, TEXT), (2, 1, 3, "One.")),
+    ]
+    periods = lambda: [(r.article_id, r.revision, r.valid_from.hour, r.valid_to and r.valid_to.hour, r.summary and r.summary[:20]) for r in sorted(tables.read_history(spark, path).collect())]
+    tables.record_history(spark, batches[0], path)
+    assert periods() == [(1, 2, 1, None, "rain fell on the har"), (2, 1, 3, None, None)]
+    for _ in range(2):
+        tables.record_history(spark, batches[1], path)
+        assert periods() == [(1, 2, 1, 6, "rain fell on the har"), (1, 5, 6, None, "rain fell on the riv"), (2, 1, 3, 7, None), (2, 2, 7, None, "rain fell on the har")]
