@@ -79,7 +79,7 @@ class ByteBpe:
         merges = [(tokens[t[:i]], tokens[t[i:]], rank) for t, rank in tokens.items() for i in range(1, len(t)) if t[:i] in tokens and t[i:] in tokens]
         self._byte_ids = np.array([tokens[bytes([b])] for b in range(256)], np.int32)
         self._split = regex.compile(SPLIT_PATTERN)
-        self._known = KnownWords(self._merge)
+        self._known = KnownWords(self._merge, 10_000)
         self._db = duckdb.connect(config={"threads": 1, "memory_limit": "100MB"})
         self._create("merges", pa.table(dict(zip("ab", map(list, list(zip(*merges))[:2]))) | {"merged": [m[2] for m in merges]}))
         self._create("vocabulary", pa.table({"id": list(tokens.values()), "hex": [t.hex() for t in tokens]}))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
@@ -13,9 +14,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from xxhash import xxh3_128_digest
 
-TEXT_BYTES = 4 << 20  # encoded at a time
-BATCH_WORDS = 10_000  # encoded at a time, as the work on them takes memory
-MAX_KNOWN_WORDS = 1_000_000  # about 40 MB
+TEXT_BYTES = 2 << 20  # encoded at a time
+MAX_KNOWN_WORDS = 600_000  # about 25 MB
 
 
 def read_model(path: str | None = None) -> str:
@@ -36,16 +36,23 @@ def slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
         start = stop
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system. Otherwise idle workers keep it, beside those of later stages."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only in glibc
+        trim(0)
+
+
 class KnownWords:
     """The ids of words, each looked up once and then remembered.
 
     Known words are kept as sorted 128-bit hashes that point into one array of ids, since
     Python objects for them would fill the memory. The words met first, which include the
-    frequent ones, stay known.
+    frequent ones, stay known. New ones are encoded ``batch_words`` at a time.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], batch_words: int):
+        self._encode, self._batch_words = encode, batch_words
         self._ids = np.empty(0, np.uint32)
         # Both halves of a word's hash, its first place in the ids and their number.
         self._known = [np.empty(0, kind) for kind in (np.uint64, np.uint64, np.int32, np.int32)]
@@ -60,7 +67,7 @@ class KnownWords:
             new = (self._known[0][at] != high) | (self._known[1][at] != low)
             starts, sizes = self._known[2][at], self._known[3][at]
         new = np.flatnonzero(new)
-        batches = (new[i : i + BATCH_WORDS] for i in range(0, len(new), BATCH_WORDS))
+        batches = (new[i : i + self._batch_words] for i in range(0, len(new), self._batch_words))
         encoded = [ids for batch in batches for ids in self._encode([words[i] for i in batch])]
         sizes[new] = np.fromiter(map(len, encoded), np.int32, len(new))
         starts[new] = len(self._ids) + np.cumsum(sizes[new]) - sizes[new]
@@ -75,6 +82,7 @@ class KnownWords:
         """Each text's ids as little-endian unsigned 32-bit integers, given all texts' ``words`` and how many each has."""
         coded = words.dictionary_encode()
         ids, starts, sizes = self._find(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        give_back_memory()
         at = coded.indices.to_numpy()
         lengths = sizes[at]
         ends = np.cumsum(lengths, dtype=np.int64)
@@ -91,7 +99,7 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(model)
         tokenizer.encode_special_tokens = True
-        self._known = KnownWords(lambda words: [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        self._known = KnownWords(lambda words: [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)], 2000)
 
     def __call__(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for a null text."""
