@@ -49,6 +49,10 @@ def test_each_reset_probability_ranks_as_on_its_own(spark):
     assert together == alone and len(alone) == 30
 
 
+def test_small_texts_stay_spread(spark):
+    assert articles(spark).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_both_directions_of_a_pair_meet_without_a_join(spark):
     nan = float("nan")
     rows = [(1, "a", "b", 0.5), (1, "b", "a", 0.6), (1, "a", "c", 0.1), (1, "b", "c", nan), (1, "c", "b", 0.2), (1, "c", "c", 1.0), (2, "a", "a", 1.0)]
