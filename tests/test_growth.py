@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from keyline.operators import exports, ranking, weighting
 from keyline.operators.sentences import sentence_table
 from keyline.plans import summarize as plan
+from keyline.streaming.csv_stream import csv_drop_stream
 
 TEXT = "Rain fell on the harbour. The harbour flooded after the rain. Boats left the harbour early. Nobody was hurt."
 
@@ -60,3 +61,13 @@ def test_both_directions_of_a_pair_meet_without_a_join(spark):
     assert not [line for line in planned(report) if "Join" in line and "sent_id_1" in line]
     found = {r.export_id: (r.asymmetric, r.missing_reverse, r.self_pairs, r.complete) for r in report.collect()}
     assert found == {1: (1, 1, 1, False), 2: (0, 0, 1, True)}
+
+
+def test_many_small_uploads_make_one_batch(spark, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for i in range(120):
+        (folder / f"{i}.csv").write_text(f"headline,title,text\nNumber {i},,{TEXT}\n")
+    out = csv_drop_stream(spark, str(folder), *(str(tmp_path / name) for name in ("articles", "rejects", "checkpoint")))
+    assert out.count() == 120
+    assert [p.name for p in (tmp_path / "articles").glob("batch=*")] == ["batch=0"]
