@@ -1,9 +1,11 @@
 """Plans and batches whose work follows the input, not the updates, copies or files. All rows are made up for the test."""
 
+import math
 import os
 
 from pyspark.sql import functions as F
 
+from keyline import session
 from keyline.operators import exports, ranking, weighting
 from keyline.operators.sentences import sentence_table
 from keyline.plans import summarize as plan
@@ -71,3 +73,15 @@ def test_many_small_uploads_make_one_batch(spark, tmp_path):
     out = csv_drop_stream(spark, str(folder), *(str(tmp_path / name) for name in ("articles", "rejects", "checkpoint")))
     assert out.count() == 120
     assert [p.name for p in (tmp_path / "articles").glob("batch=*")] == ["batch=0"]
+
+
+def test_more_text_goes_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "TEXT_OF_TASK", 100)
+    size = sum(len(r.text) for r in articles(spark, 20).collect())
+    assert articles(spark, 20).rdd.getNumPartitions() == math.ceil(size / 100) > 20
+
+
+def test_each_text_is_split_into_sentences_once(spark):
+    rows = sentence_table(spark.createDataFrame([(1, TEXT), (2, ""), (3, None)], "article_id long, text string"))
+    assert sum(line.count("regexp_replace(regexp_replace(") for line in planned(rows)) == 1
+    assert [r.article_id for r in rows.collect()] == [1] * 4
