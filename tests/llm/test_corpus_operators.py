@@ -202,6 +202,12 @@ def test_a_line_in_every_document_is_not_compared_in_one_place(spark):
     assert cut.filter(f"repeats.n_removed >= {len(line)}").count() == n - 1
 
 
+def test_each_string_is_compared_once(spark):
+    text = " ".join(f"{random.Random(i).getrandbits(40):x}" for i in range(300)).encode()  # made-up words
+    rows = repeated_passages.rows_to_compare(spark.createDataFrame([(d, text, d) for d in range(3)], "doc bigint, text binary, digest bigint"))
+    assert rows.selectExpr("sum(last - first + 1)").first()[0] == 3 * (len(text) - 49)
+
+
 def test_near_copies_are_linked_within_three_bits(docs, texts):
     prints = {}
     for doc_id, text in texts.items():
