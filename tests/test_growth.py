@@ -9,6 +9,7 @@ from keyline import session
 from keyline.operators import exports, ranking, weighting
 from keyline.operators.sentences import sentence_table
 from keyline.plans import summarize as plan
+from keyline.sources import sinks
 from keyline.streaming.csv_stream import csv_drop_stream
 
 TEXT = "Rain fell on the harbour. The harbour flooded after the rain. Boats left the harbour early. Nobody was hurt."
@@ -85,3 +86,10 @@ def test_each_text_is_split_into_sentences_once(spark):
     rows = sentence_table(spark.createDataFrame([(1, TEXT), (2, ""), (3, None)], "article_id long, text string"))
     assert sum(line.count("regexp_replace(regexp_replace(") for line in planned(rows)) == 1
     assert [r.article_id for r in rows.collect()] == [1] * 4
+
+
+def test_daily_files_follow_the_days_not_the_tasks(spark, tmp_path):
+    rows = spark.range(400).selectExpr("id", "id % 5 AS day").repartition(20)
+    sinks.overwrite_partitions(rows, str(tmp_path / "days"), ["day"])
+    assert len(list((tmp_path / "days").glob("day=*/part-*"))) == 5
+    assert spark.read.parquet(str(tmp_path / "days")).count() == 400
