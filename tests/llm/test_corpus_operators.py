@@ -5,10 +5,12 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -105,6 +107,15 @@ def test_byte_bpe_equals_tiktoken_and_decodes(docs, texts):
         assert row["decoded"] == texts[doc_id].encode()
 
 
+def test_new_words_take_little_time_and_long_texts_decode():
+    coder, rng = byte_bpe.ByteBpe(byte_bpe.read_ranks()), random.Random(3)
+    text = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(40_000))  # made-up words
+    start = time.process_time()
+    ids = next(coder.encode(pa.array([text])))
+    assert time.process_time() - start < 1.2
+    assert coder.decode([np.tile(ids, 20), ids[:0]]).to_pylist() == [text.encode() * 20, b""]
+
+
 @pytest.fixture(scope="module")
 def token_ids(texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
